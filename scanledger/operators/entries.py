@@ -80,7 +80,7 @@ def of_scan(df: DataFrame, scan_uuid: str | None, history: DataFrame) -> DataFra
     """Rows of one scan: the given one, or the newest registered scan."""
     if scan_uuid is not None:
         return df.where(F.col("scan_uuid") == scan_uuid)
-    return df.join(newest_scan(history).select("scan_uuid"), "scan_uuid", "left_semi")
+    return df.join(newest_scan(history).select("scan_uuid"), "scan_uuid", "left_semi").select(*df.columns)
 
 
 def index_last(index: DataFrame, history: DataFrame, scan_uuid: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def of_latest_scans(df: DataFrame, latest: DataFrame, extra: Sequence[str] = ())
     picked = latest.select("scan_uuid", *extra)
     if extra:
         return df.join(picked, "scan_uuid")
-    return df.join(picked, "scan_uuid", "left_semi")
+    return df.join(picked, "scan_uuid", "left_semi").select(*df.columns)
 
 
 def account_names(accounts: DataFrame, kind: str) -> DataFrame:

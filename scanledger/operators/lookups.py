@@ -113,6 +113,7 @@ def orphan_checksums(index: DataFrame, checksums: DataFrame) -> DataFrame:
     return (
         checksums.select("hostname", "scan_uuid", "name", "checksum")
         .join(names, ["scan_uuid", "name"], "left_anti")
+        .select("hostname", "scan_uuid", "name", "checksum")
         .distinct()
     )
 
