@@ -1,0 +1 @@
+"""Writing the store: scans, history, listings and account tables."""
