@@ -1,0 +1 @@
+"""Structured Streaming jobs over tables that grow as files land."""
