@@ -68,20 +68,25 @@ def changed_names(checksums: DataFrame, pairs: DataFrame, keys: Sequence[str]) -
 
 
 def classify_changes(checksums: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per pair and name: old and new digest (greatest if several) and their distinct counts.
+    """Per pair and name: old and new digest (greatest if several) and whether each is the only one.
 
-    Columns: keys, ``name``, ``old_checksum``, ``new_checksum``, ``old_versions``,
-    ``new_versions`` and ``change`` (``added``, ``removed``, ``modified`` or
+    Columns: keys, ``name``, ``old_checksum``, ``new_checksum``, ``old_single``,
+    ``new_single`` (one distinct digest on that side) and ``change`` (``added``, ``removed``, ``modified`` or
     ``unchanged``).  Exact repeated rows count once.
     """
     rows = rows_of_pairs(checksums.select("scan_uuid", "name", "checksum"), pairs, keys)
     old = F.when(F.col("side") == "old", F.col("checksum"))
     new = F.when(F.col("side") == "new", F.col("checksum"))
+    # min and max instead of distinct counts: one digest per side iff they agree, with no Expand.
     agg = rows.groupBy(*keys, "name").agg(
         F.max(old).alias("old_checksum"),
         F.max(new).alias("new_checksum"),
-        F.count_distinct(old).alias("old_versions"),
-        F.count_distinct(new).alias("new_versions"),
+        F.min(old).alias("old_min"),
+        F.min(new).alias("new_min"),
+    ).select(
+        *keys, "name", "old_checksum", "new_checksum",
+        (F.col("old_min") == F.col("old_checksum")).alias("old_single"),
+        (F.col("new_min") == F.col("new_checksum")).alias("new_single"),
     )
     change = (
         F.when(F.col("old_checksum").isNull(), F.lit("added"))
@@ -104,9 +109,7 @@ def changed_detail(checksums: DataFrame, pairs: DataFrame, keys: Sequence[str])
 def churn(checksums: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per pair: names added, removed, modified, and unchanged with one equal digest on both sides."""
     c = classify_changes(checksums, pairs, keys)
-    unchanged = (
-        (F.col("change") == "unchanged") & (F.col("old_versions") == 1) & (F.col("new_versions") == 1)
-    )
+    unchanged = (F.col("change") == "unchanged") & F.col("old_single") & F.col("new_single")
     counts = c.groupBy(*keys).agg(
         F.count(F.when(F.col("change") == "added", 1)).alias("added"),
         F.count(F.when(F.col("change") == "removed", 1)).alias("removed"),
