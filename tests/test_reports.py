@@ -3,7 +3,7 @@
 import pytest
 from support import diff, duck, duck_rows, spark_rows
 
-from scanledger.plans import reference_sql, reports
+from scanledger.plans import reference_sql, reports, store_jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -13,7 +13,8 @@ def store(request, data_dir):
 
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_report_matches_reference_sql(spark, store, name):
-    df = getattr(reports, name)(spark, store)
+    job = getattr(reports, name, None) or getattr(store_jobs, name)
+    df = job(spark, store)
     cols, expected = duck_rows(duck(store), reference_sql.statement(name))
     assert df.columns == cols
     got = spark_rows(df)
