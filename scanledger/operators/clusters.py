@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanledger.schemas import EMPTY_MD5
+from scanledger.session import checkpointed
 
 
 def rare_digest_links(checksums: DataFrame, min_hosts: int = 2, max_hosts: int = 5) -> DataFrame:
@@ -22,32 +23,38 @@ def rare_digest_links(checksums: DataFrame, min_hosts: int = 2, max_hosts: int =
     return edges.select(F.col("hub").alias("a"), F.col("hostname").alias("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint=None, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex ``v`` with the smallest vertex of its component (min-label propagation).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every vertex ``v`` of the edges (``a``, ``b``) with the smallest vertex of its component.
 
-    Each round every vertex takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.  ``checkpoint`` cuts the
-    lineage after each round.
+    Each round lets every vertex point at its smallest neighbour if that is smaller than itself,
+    follows the pointers to their ends by doubling, and contracts the graph to those ends.  At most
+    half of the vertices are ends, so rounds grow with the logarithm of the graph, also for long
+    chains; they stop when no edge is left.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = vertices.select(F.col("v"), F.col("v").alias("label"))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        new = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-        if checkpoint is not None:
-            new = checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
+    links = checkpointed(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                         .where("a < b").distinct())
+    labels = checkpointed(links.select(F.col("a").alias("v")).union(links.select("b")).distinct().withColumn("label", F.col("v")))
+    while not links.isEmpty():
+        ends = checkpointed(links.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("end")))
+        while True:
+            further = ends.select(F.col("v").alias("end"), F.col("end").alias("next"))
+            if ends.join(further, "end", "left_semi").isEmpty():
+                break
+            ends = checkpointed(ends.join(further, "end", "left").select("v", F.coalesce("next", "end").alias("end")))
+
+        def moved(df: DataFrame, column: str, ends: DataFrame = ends) -> DataFrame:
+            to = ends.withColumnRenamed("v", column)
+            return df.join(to, column, "left").withColumn(column, F.coalesce("end", column)).drop("end")
+
+        labels = checkpointed(moved(labels, "label").select("v", "label"))
+        links = checkpointed(moved(moved(links, "a"), "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                             .where("a < b").distinct())
     return labels
 
 
-def host_content_clusters(checksums: DataFrame, hosts: DataFrame, checkpoint=None) -> DataFrame:
+def host_content_clusters(checksums: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per host: its cluster (smallest host of the component) and the cluster's size."""
-    edges = rare_digest_links(checksums)
-    labels = connected_components(hosts.select(F.col("hostname").alias("v")).distinct(), edges, checkpoint)
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("hostname"), F.col("label").alias("cluster"), "size"
-    )
+    labels = connected_components(rare_digest_links(checksums)).withColumnRenamed("v", "hostname")
+    placed = hosts.select("hostname").distinct().join(labels, "hostname", "left").select(
+        "hostname", F.coalesce("label", "hostname").alias("cluster"))
+    return placed.join(placed.groupBy("cluster").agg(F.count("*").alias("size")), "cluster").select("hostname", "cluster", "size")

@@ -427,7 +427,7 @@ def host_content_clusters(spark: SparkSession, store: str) -> DataFrame:
     t = Tables(spark, store)
     latest = _latest(t)
     cs = entries.of_latest_scans(t.fs_checksum, latest)
-    return clusters.host_content_clusters(cs, latest.select("hostname"), checkpoint=lambda d: d.checkpoint())
+    return clusters.host_content_clusters(cs, latest.select("hostname"))
 
 
 # -- sketches and models -------------------------------------------------------------------
