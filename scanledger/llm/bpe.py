@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger.llm.common import read
-from scanledger.llm.packing import gather, pack, starts_of, unpack
+from scanledger.llm.packing import gather, pack, pack_ranks, starts_of, unpack, unpack_ranks
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block is closed when its texts have this many characters.
-BLOCK_CHARS = 1 << 25
+BLOCK_CHARS = 1 << 24
 #: part -1 is the block's documents, others are its words of that part.
 _ROWS = "block long, part int, doc_id array<long>, lengths binary, data binary"
 
@@ -48,14 +48,20 @@ class _Numbers(dict):
 
 
 def _block_rows(block: int, ids: list, docs: list[np.ndarray], numbers: _Numbers, parts: int) -> pa.RecordBatch:
-    words = [w.encode() for w in numbers]
-    part = np.fromiter((zlib.crc32(w) % parts for w in words), np.uint16, len(words))
-    rows = [(block, -1, ids, pack(np.array([d.size for d in docs], np.uint32)),
-             pack(np.concatenate([part.astype(np.uint32), *docs])))]
+    """The block's rows, its words renumbered by falling frequency, which makes most numbers small."""
+    flat = np.concatenate(docs)
+    order = np.argsort(-np.bincount(flat, minlength=len(numbers)), kind="stable")
+    rank = np.empty(order.size, np.uint32)
+    rank[order] = np.arange(order.size, dtype=np.uint32)
+    found = list(numbers)
+    words = [found[i].encode() for i in order.tolist()]
+    part = np.fromiter((zlib.crc32(w) % parts for w in words), np.uint32, len(words))
+    sizes = np.array([d.size for d in docs], np.uint32)
+    rows = [(block, -1, ids, pack(np.concatenate([sizes, part])), pack_ranks(rank[flat]))]
     by_part: list[list[bytes]] = [[] for _ in range(parts)]
     for word, p in zip(words, part.tolist()):
         by_part[p].append(word)
-    rows += [(block, p, [len(words)], pack(np.array([len(w) for w in some], np.uint32)), pack(np.frombuffer(b"".join(some), np.uint8)))
+    rows += [(block, p, [], pack(np.array([len(w) for w in some], np.uint32)), pack(np.frombuffer(b"".join(some), np.uint8)))
              for p, some in enumerate(by_part) if some]
     return pa.record_batch(dict(zip(("block", "part", "doc_id", "lengths", "data"), map(list, zip(*rows)))), schema=_SCHEMA)
 
@@ -114,10 +120,9 @@ def _assemble(rows: pa.Table) -> pa.Table:
     """One block: its documents' words replaced by the words' ids."""
     by_part = {row["part"]: row for row in rows.to_pylist()}
     docs = by_part.pop(-1)
-    counts, data = unpack(docs["lengths"], np.uint32), unpack(docs["data"], np.uint32)
-    words = next(iter(by_part.values()))["doc_id"][0] if by_part else 0
-    part, numbers = data[:words], data[words:]
-    lengths, starts, ids, at = np.zeros(words, np.int64), np.zeros(words, np.int64), [], 0
+    counts, part = np.split(unpack(docs["lengths"], np.uint32), [len(docs["doc_id"])])
+    numbers = unpack_ranks(docs["data"])
+    lengths, starts, ids, at = np.zeros(part.size, np.int64), np.zeros(part.size, np.int64), [], 0
     for p, row in by_part.items():
         own, some = np.flatnonzero(part == p), unpack(row["lengths"], np.uint32).astype(np.int64)
         lengths[own], starts[own] = some, at + starts_of(some)
@@ -159,11 +164,12 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
         lengths = np.array([len(t) for t in table], np.int64)
         starts, flat = starts_of(lengths), np.frombuffer(b"".join(table), np.uint8)
         for batch in batches:
-            out = []
-            for ids in batch.column("ids"):
-                own = np.frombuffer(ids.as_py() or b"", "<u4")
-                out.append(gather(flat, starts[own], lengths[own]).tobytes())
-            yield batch.append_column("decoded", pa.array(out, pa.binary()))
+            for at in range(0, batch.num_rows, 1000):
+                some, out = batch.slice(at, 1000), []
+                for ids in some.column("ids"):
+                    own = np.frombuffer(ids.as_py() or b"", "<u4")
+                    out.append(gather(flat, starts[own], lengths[own]).tobytes())
+                yield some.append_column("decoded", pa.array(out, pa.binary()))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return kept.mapInArrow(look_up, f"{schema}, decoded binary")

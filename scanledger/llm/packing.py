@@ -18,6 +18,19 @@ def unpack(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, -1).T).view(dtype).reshape(-1)
 
 
+def pack_ranks(values: np.ndarray) -> bytes:
+    """Compress 32-bit numbers that are mostly small: one byte each, with those from 255 kept apart."""
+    small = zstandard.ZstdCompressor(level=3).compress(np.minimum(values, 255).astype(np.uint8).tobytes())
+    return len(small).to_bytes(4, "little") + small + pack(values[values >= 255])
+
+
+def unpack_ranks(data: bytes) -> np.ndarray:
+    end = 4 + int.from_bytes(data[:4], "little")
+    values = np.frombuffer(zstandard.ZstdDecompressor().decompress(data[4:end]), np.uint8).astype(np.uint32)
+    values[values == 255] = unpack(data[end:], np.uint32)
+    return values
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The pieces ``values[start : start + length]`` one after the other."""
     ends = np.cumsum(lengths)
