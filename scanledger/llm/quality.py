@@ -31,14 +31,17 @@ _KINDS[[44, 46]] = 7
 
 
 def text_view(text: str | None) -> np.ndarray:
-    """Shares of bytes, of transitions between kinds of bytes, and of repeated words."""
+    """Shares of bytes, of transitions between kinds of bytes, and of repeated words.
+
+    Shares are taken of the size plus a constant, so that a few rare letters in a short text tell little.
+    """
     raw, (own, _) = np.frombuffer((text or "").encode(), np.uint8), words(text)
     if raw.size == 0:
         return np.zeros(256 + 64 + 2, np.float32)
     kinds = _KINDS[raw]
-    bytes_ = np.sqrt(np.bincount(raw, minlength=256) / raw.size)
-    moves = np.sqrt(np.bincount(kinds[:-1] * 8 + kinds[1:], minlength=64) / raw.size)
-    again = [np.mean(own[1:] == own[:-1]) if own.size > 1 else 0.0, np.unique(own).size / max(own.size, 1)]
+    bytes_ = np.sqrt(np.bincount(raw, minlength=256) / (raw.size + 100))
+    moves = np.sqrt(np.bincount(kinds[:-1] * 8 + kinds[1:], minlength=64) / (raw.size + 100))
+    again = [np.sqrt((own[1:] == own[:-1]).sum() / (own.size + 10)), (own.size - np.unique(own).size) / (own.size + 10)]
     return np.concatenate([bytes_, moves, again]).astype(np.float32)
 
 
@@ -58,7 +61,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Logistic:
     """Logistic regression with a ridge penalty, fitted by Newton's method."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 1.0):
+    def __init__(self, x: np.ndarray, y: np.ndarray, ridge: float = 20.0):
         self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-3
         z = np.column_stack([(x - self.mean) / self.spread, np.ones(len(x))]).astype(float)
         penalty = np.full(z.shape[1], ridge)
