@@ -4,12 +4,12 @@ A passage is a line, a paragraph of several lines, or a whole text of several pa
 a one-line notice inside an article and a hard-wrapped licence file are found.  Passages are
 normalised to lower-case words of letters and digits.  Two bigram sets of sizes a and b can reach
 a Dice coefficient d only if ``min(a, b) >= d / (2 - d) * max(a, b)``; templates outside these
-bounds are never compared, and passages that fit none are dropped before their bigrams are made.
+bounds are never compared, and passages with too few or too many words for any template are dropped
+before their bigrams are made.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -41,22 +41,27 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     the paragraph around it.
     """
     shares = [(name, template_bigrams(text)) for name, text in templates]
-    low = min(math.ceil(len(b) * similarity / (2 - similarity)) for _, b in shares)
+    reach = similarity / (2 - similarity)
+    low, high = min(len(b) for _, b in shares) * reach, max(len(b) for _, b in shares) / reach
     known = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, b)).alias("bigrams")) for name, b in shares])
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
     whole = F.when(F.col("text").rlike(r"\n[ \t\r]*\n"), F.array("text")).otherwise(F.array().cast("array<string>"))
     passages = docs.where("text IS NOT NULL").select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs, whole)).alias("passage"))
+
+    # Each step explodes an array of one value or none: unlike a filter on a computed column, this
+    # computes the value once.
     words = F.split(F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{N}]+", " ")), " ")
-    # A set can be smaller than its passage, which may repeat pairs: the exact upper bound comes after.
-    sets = (passages.withColumn("words", words).where(F.size("words") > low)
-            .select("doc_id", "passage", _bigrams(F.col("words")).alias("bigrams")))
-    fits = F.filter(known, lambda t: (F.least(F.size(t["bigrams"]), F.size("bigrams")) * (2 - similarity)
-                                      >= F.greatest(F.size(t["bigrams"]), F.size("bigrams")) * similarity))
-    scored = F.transform(fits, lambda t: F.struct(
-        (-2.0 * F.size(F.array_intersect(t["bigrams"], F.col("bigrams"))) / (F.size(t["bigrams"]) + F.size("bigrams"))).alias("less"),
+    fitting = F.filter(F.array(words), lambda w: (F.size(w) > F.greatest(F.lit(1.0), F.lit(low))) & (F.size(w) <= high + 1))
+    sets = (passages.select("doc_id", "passage", F.explode(fitting).alias("words"))
+            .select("doc_id", "passage", F.explode(F.array(_bigrams(F.col("words")))).alias("bigrams")))
+    own = F.size("bigrams")
+    compared = F.filter(known, lambda t: F.least(F.size(t["bigrams"]), own) >= reach * F.greatest(F.size(t["bigrams"]), own))
+    scored = F.transform(compared, lambda t: F.struct(
+        (-2.0 * F.size(F.array_intersect(t["bigrams"], F.col("bigrams"))) / (F.size(t["bigrams"]) + own)).alias("less"),
         t["name"].alias("name")))
-    return (sets.withColumn("best", F.array_min(scored)).where(F.col("best.less") <= -similarity)
-            .select("doc_id", "passage", F.col("best.name").alias("licence"), (-F.col("best.less")).alias("similarity")))
+    best = F.filter(F.array(F.array_min(scored)), lambda x: x["less"] <= -similarity)
+    return sets.select("doc_id", "passage", F.explode(best).alias("best")).select(
+        "doc_id", "passage", F.col("best.name").alias("licence"), (-F.col("best.less")).alias("similarity"))
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
