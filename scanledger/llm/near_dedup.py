@@ -35,7 +35,7 @@ BAND = 8
 BASE = 1.1
 RATE = 20.0
 #: Groups with more shingles than this are cut into blocks that are compared two by two.
-BLOCK_SHINGLES = 1 << 21
+BLOCK_SHINGLES = 1 << 18
 
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 31, REGISTERS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -46,8 +46,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     """The registers of a non-empty set of 64-bit hashes, one byte each."""
     least = np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
     high = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, high.size, 4096):
-        np.minimum(least, (high[at : at + 4096] * _FACTORS + _TERMS).min(axis=1), out=least)
+    for at in range(0, high.size, 1024):
+        np.minimum(least, (high[at : at + 1024] * _FACTORS + _TERMS).min(axis=1), out=least)
     exponential = -np.log1p(-(least + 0.5) / 2**32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
 
@@ -113,12 +113,12 @@ def links_within(ids: list, sets: list[np.ndarray], similarity: float) -> list[t
 
 def _link_block(similarity: float):
     def link(rows: pa.Table) -> pa.Table:
-        known: dict[bytes, tuple] = {}
+        known: dict[tuple, tuple] = {}
         for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text")):
             own = shingle_set(text.as_py())
             if own.size:
-                known.setdefault((doc_id, own.tobytes()), (doc_id, own))
-        links = links_within([k[0] for k in known.values()], [k[1] for k in known.values()], similarity) if known else []
+                known.setdefault((doc_id, hashlib.md5(own.tobytes()).digest()), (doc_id, own))
+        links = links_within(*map(list, zip(*known.values())), similarity) if known else []
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     return link
