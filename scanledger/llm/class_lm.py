@@ -173,7 +173,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
             table[old] -= out
             table[:, old] -= into
             table[old, old] -= own
-            rows, cols = table.sum(axis=1), table.sum(axis=0)
+            rows, cols = table.sum(axis=1) + into, table.sum(axis=0) + out  # alike for every class it may join
             corner = np.diag(table)
             gain = (f(table + out) - f(table)).sum(axis=1) + (f(table + into[:, None]) - f(table)).sum(axis=0)
             gain += f(corner + out + into + own) + f(corner) - f(corner + out) - f(corner + into)

@@ -122,7 +122,8 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabell
 
     rows = (docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
             .mapInPandas(view, "doc_id long, quality int, text_view array<float>, page_view array<float>").toPandas())
-    rows = rows.sort_values("doc_id", kind="stable")
+    # A fixed shuffle, so that labels which follow a pattern of ids are spread over fitting and calibration.
+    rows = rows.sort_values("doc_id", kind="stable").sample(frac=1, random_state=1)
     y = rows["quality"].to_numpy(np.int64)
     if len(set(y[y >= 0][::3])) < 2 or len(set(np.delete(y[y >= 0], np.s_[::3]))) < 2:
         return [], None
