@@ -18,5 +18,8 @@ def whole_second_time(text: Column) -> Column:
 
 
 def duration_seconds(start: Column, finish: Column) -> Column:
-    """Exact whole seconds from start to finish, negative when finish is earlier."""
-    return F.timestamp_diff("SECOND", start, finish)
+    """Whole seconds from start to finish, both cut to the second; negative when finish is earlier."""
+    def cut(time: Column) -> Column:
+        return F.date_trunc("second", time).cast("timestamp_ntz")
+
+    return F.timestamp_diff("SECOND", cut(start), cut(finish))

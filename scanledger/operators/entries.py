@@ -80,7 +80,15 @@ def of_scan(df: DataFrame, scan_uuid: str | None, history: DataFrame) -> DataFra
     """Rows of one scan: the given one, or the newest registered scan."""
     if scan_uuid is not None:
         return df.where(F.col("scan_uuid") == scan_uuid)
-    return df.join(newest_scan(history).select("scan_uuid"), "scan_uuid", "left_semi").select(*df.columns)
+    # The one UUID is fetched, so that the filter selects partitions before the scan is planned.
+    newest = newest_scan(history).first()["scan_uuid"]
+    return df.where(F.col("scan_uuid") == newest) if newest is not None else df.limit(0)
+
+
+def of_pair(df: DataFrame, pair: DataFrame) -> DataFrame:
+    """Rows of the two scans of a one-row ``pair``, chosen before the table is read."""
+    scans = [u for row in pair.select("previous_scan_uuid", "scan_uuid").take(1) for u in row if u is not None]
+    return df.where(F.col("scan_uuid").isin(scans))
 
 
 def index_last(index: DataFrame, history: DataFrame, scan_uuid: str | None = None) -> DataFrame:

@@ -24,10 +24,13 @@ def newest_scan(history: DataFrame) -> DataFrame:
 
 
 def latest_per_host(history: DataFrame) -> DataFrame:
-    """Per hostname, its history row with the highest id."""
-    row = F.max_by(F.struct("id", "scan_uuid", "scan_time_start", "scan_time_finish"), "id")
-    return history.groupBy("hostname").agg(row.alias("r")).select(
-        "hostname", "r.id", "r.scan_uuid", "r.scan_time_start", "r.scan_time_finish"
+    """Per hostname, its history row with the highest id.
+
+    The filter on the rank is what lets Spark prune the partitions of a table joined with the result.
+    """
+    rank = F.row_number().over(Window.partitionBy("hostname").orderBy(F.desc("id")))
+    return history.withColumn("rank", rank).where("rank = 1").select(
+        "hostname", "id", "scan_uuid", "scan_time_start", "scan_time_finish"
     )
 
 

@@ -11,6 +11,8 @@ from scanledger.functions import modes, paths
 from scanledger.functions.times import duration_seconds
 from scanledger.schemas import EMPTY_MD5
 
+#: Where programs, libraries and settings lie that should be alike on most hosts.
+SHARED_PREFIXES = ("/usr/bin/", "/usr/sbin/", "/bin/", "/usr/lib/", "/etc/")
 SYSTEM_PREFIXES = ("/bin/", "/sbin/", "/usr/bin/", "/usr/sbin/", "/usr/lib/", "/etc/")
 
 # Buckets per host for the first round of a per-host top-k, so that one huge
@@ -379,7 +381,7 @@ def exclusion_impact(index: DataFrame, rules: Sequence[tuple[int, str]]) -> Data
 
 def tampered_system_files(checksums: DataFrame, min_hosts: int = 3) -> DataFrame:
     """System paths whose digest on a host differs from the one most hosts hold."""
-    rows = checksums.where(_starts_with_any(F.col("name"), SYSTEM_PREFIXES)).select(
+    rows = checksums.where(_starts_with_any(F.col("name"), SHARED_PREFIXES)).select(
         "hostname", "name", "checksum"
     ).distinct()
     per_digest = rows.groupBy("name", "checksum").agg(F.count("*").alias("hosts"))

@@ -1,22 +1,11 @@
-"""Reading small parameter tables (rules, watchlists) with a size guard."""
+"""Reading exclusion rules, which people write by hand, into predicates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Parameter tables are configuration, not data; refuse one that has grown past this.
-MAX_PARAMETER_ROWS = 100_000
-
-
-def small_rows(df: DataFrame, limit: int = MAX_PARAMETER_ROWS) -> list:
-    """Rows of a parameter table, refusing tables larger than ``limit``."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"parameter table has more than {limit} rows")
-    return rows
-
 
 def enabled_rules(rules: DataFrame) -> list[tuple[int, str]]:
     """(rule_id, pattern) of enabled exclusion rules, in rule order."""
-    rows = small_rows(rules.where("enabled").select("rule_id", "pattern").orderBy("rule_id"))
+    rows = rules.where("enabled").select("rule_id", "pattern").orderBy("rule_id").collect()
     return [(r["rule_id"], r["pattern"]) for r in rows]

@@ -68,7 +68,7 @@ def checksum_diff_last(spark: SparkSession, store: str) -> DataFrame:
     """Paths whose content differs between the newest scan and the one registered before it."""
     t = Tables(spark, store)
     pair = history.newest_pair(t.fs_scan_history)
-    return diffs.changed_names(t.fs_checksum, pair, [])
+    return diffs.changed_names(entries.of_pair(t.fs_checksum, pair), pair, [])
 
 
 def version_counts(spark: SparkSession, store: str, previous: str | None = None,
@@ -77,7 +77,7 @@ def version_counts(spark: SparkSession, store: str, previous: str | None = None,
     t = Tables(spark, store)
     pair = _chosen_pair(t, previous, current)
     scans = diffs.pair_sides(pair, []).select(F.col("side_scan").alias("scan_uuid"))
-    return diffs.version_counts(t.fs_checksum, scans)
+    return diffs.version_counts(entries.of_pair(t.fs_checksum, pair), scans)
 
 
 def _chosen_pair(t: Tables, previous: str | None, current: str | None) -> DataFrame:
@@ -90,7 +90,8 @@ def diff_two_scans(spark: SparkSession, store: str, previous: str | None = None,
                    current: str | None = None) -> DataFrame:
     """Paths whose content differs between two chosen scans (default: the newest two)."""
     t = Tables(spark, store)
-    return diffs.changed_names(t.fs_checksum, _chosen_pair(t, previous, current), [])
+    pair = _chosen_pair(t, previous, current)
+    return diffs.changed_names(entries.of_pair(t.fs_checksum, pair), pair, [])
 
 
 def changed_paths(spark: SparkSession, store: str) -> DataFrame:
@@ -243,21 +244,13 @@ def missing_watched_paths(spark: SparkSession, store: str) -> DataFrame:
     w = t.path_watchlist
     hosts = latest.select("hostname")
     # Entries for one host meet that host by equality; entries for every host
-    # are a short fixed list attached to each host row.
+    # are a list in one row, attached to each host.
     specific = w.where(F.col("hostname").isNotNull()).join(hosts, "hostname")
-    from scanledger.plans.params import small_rows
-
-    everywhere = small_rows(w.where(F.col("hostname").isNull()).select("entry_id", "name", "reason"))
-    if everywhere:
-        items = F.array(*[F.struct(F.lit(r["entry_id"]).cast("bigint").alias("entry_id"),
-                                   F.lit(r["name"]).alias("name"), F.lit(r["reason"]).alias("reason"))
-                          for r in everywhere])
-        general = hosts.select("hostname", F.explode(items).alias("e")).select("hostname", "e.*")
-        applicable = specific.select("hostname", "entry_id", "name", "reason").unionByName(general)
-    else:
-        applicable = specific.select("hostname", "entry_id", "name", "reason")
+    listed = w.where(F.col("hostname").isNull()).agg(F.collect_list(F.struct("entry_id", "name", "reason")).alias("items"))
+    general = hosts.crossJoin(listed).select("hostname", F.explode("items").alias("e")).select("hostname", "e.*")
+    applicable = specific.select("hostname", "entry_id", "name", "reason").unionByName(general)
     applicable = applicable.join(latest, "hostname")
-    present = t.fs_index.select("scan_uuid", "name")
+    present = _latest_index(t).select("scan_uuid", "name")
     return applicable.join(present, ["scan_uuid", "name"], "left_anti").select("hostname", "entry_id", "name", "reason")
 
 
@@ -421,9 +414,6 @@ def drift_from_reference_host(spark: SparkSession, store: str, reference: str |
 
 def host_content_clusters(spark: SparkSession, store: str) -> DataFrame:
     """Hosts grouped by rare shared contents of their latest scans."""
-    from scanledger.session import checkpoint_root
-
-    checkpoint_root(spark)
     t = Tables(spark, store)
     latest = _latest(t)
     cs = entries.of_latest_scans(t.fs_checksum, latest)

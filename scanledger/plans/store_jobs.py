@@ -95,10 +95,13 @@ def upsert_host_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_listings(spark: SparkSession, source: str) -> DataFrame:
-    """Write every registered scan of ``source`` as gzip listings; one row per written line."""
-    t = Tables(spark, source)
-    lines, _ = ingest.export_listings(spark, t.fs_index, t.fs_checksum, t.fs_scan_history,
-                                      fresh_folder(spark, "export"))
+    """Write every registered scan of ``source`` as gzip listings; one row per written line.
+
+    Rows that can't be written as one line go to ``rejects`` beside the listings.
+    """
+    t, out = Tables(spark, source), fresh_folder(spark, "export")
+    lines, rejects = ingest.export_listings(spark, t.fs_index, t.fs_checksum, t.fs_scan_history, f"{out}/listings")
+    rejects.write.parquet(f"{out}/rejects")
     return lines
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger import schemas
-from scanledger.sources.tables import read_table
+from scanledger.sources.tables import exists, read_table
 
 PARTITIONS = ["hostname", "scan_uuid"]
 SCAN_TABLES = ["fs_index", "fs_checksum"]
@@ -29,20 +29,17 @@ def table_dir(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder holds data (via the Hadoop file system of the session)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def write_scans(df: DataFrame, store: str, table: str) -> None:
-    """Write rows of whole scans, replacing only the partitions of the scans present."""
+    """Write rows of whole scans, replacing only the partitions of the scans present.
+
+    Rows are dealt out by scan, but Spark splits a large scan over several tasks and files; each
+    file is sorted by name.
+    """
     cols = schemas.TABLES[table].fieldNames()
     (
         df.select(*cols)
-        .repartition(*PARTITIONS)
+        .hint("rebalance", *PARTITIONS)
+        .sortWithinPartitions(*PARTITIONS, "name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
@@ -213,6 +210,8 @@ def publish_views(spark: SparkSession, store: str, scan_uuid: str | None = None)
     ix = read_store_table(spark, store, "fs_index")
     cs = read_store_table(spark, store, "fs_checksum")
     h = read_store_table(spark, store, "fs_scan_history")
+    pair = history.newest_pair(h) if scan_uuid is None else history.previous_scan(h).where(
+        F.col("scan_uuid") == scan_uuid).select("scan_uuid", "previous_scan_uuid")
     views = {
         "fs_index": entries.committed(ix, h),
         "fs_checksum": entries.committed(cs, h),
@@ -221,7 +220,7 @@ def publish_views(spark: SparkSession, store: str, scan_uuid: str | None = None)
         "fs_checksum_last": entries.checksum_last(cs, h, scan_uuid),
         "fs_full_report_last": lookups.full_report(entries.index_last(ix, h, scan_uuid), cs),
         "fs_scan_history_extended": history.scan_durations(h),
-        "fs_checksum_diff_last": diffs.changed_names(cs, history.newest_pair(h), []),
+        "fs_checksum_diff_last": diffs.changed_names(entries.of_pair(cs, pair), pair, []),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scanledger import schemas
 
 
-def table_path(store: str, table: str) -> str:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system that its scheme names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def table_path(spark: SparkSession, store: str, table: str) -> str:
     """Where a table lives in a store folder: ``<store>/<table>.parquet`` or ``<store>/<table>``."""
     flat = f"{store.rstrip('/')}/{table}.parquet"
-    if "://" in store and not store.startswith("file:"):
-        return flat
-    return flat if os.path.exists(flat.removeprefix("file:")) else f"{store.rstrip('/')}/{table}"
+    return flat if exists(spark, flat) else f"{store.rstrip('/')}/{table}"
 
 
 def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -25,7 +27,7 @@ def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     is given, so a host called ``007`` is not read back as the integer 7.
     """
     schema = schemas.TABLES[table]
-    df = spark.read.schema(schema).parquet(table_path(store, table))
+    df = spark.read.schema(schema).parquet(table_path(spark, store, table))
     return df.select(*schema.fieldNames())
 
 

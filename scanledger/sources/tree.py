@@ -95,6 +95,15 @@ def _entry(path: str, depth: int) -> dict:
     }
 
 
+#: Trees that hold no files of their own: devices, kernel and process state, the swap file.
+DEFAULT_EXCLUDE = ("/dev/*", "/proc/*", "/run/*", "/sys/*", "/cgroup/*", "/swap")
+
+
+def _readable(path: str) -> str:
+    """A path as valid text, bytes that aren't UTF-8 written as ``\\xff``."""
+    return path.encode("utf-8", "surrogateescape").decode("utf-8", "backslashreplace")
+
+
 def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ENTRY_SCHEMA_COLS + ["error"]
     for b in batches:
@@ -108,6 +117,10 @@ def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             prefix = path if path.endswith("/") else path + "/"
             for n in names:
+                if _readable(n) != n:
+                    shown = _readable(prefix + n)
+                    rows.append({"name": shown, "error": f"name\t{shown}\tnot valid UTF-8"})
+                    continue
                 try:
                     rows.append({**_entry(prefix + n, int(depth) + 1), "error": None})
                 except OSError as e:
@@ -122,13 +135,14 @@ def _root_entries(roots: Sequence[str]) -> pd.DataFrame:
     return pd.DataFrame([_entry(r, 0) for r in roots], columns=ENTRY_SCHEMA_COLS)
 
 
-def scan_metadata(spark: SparkSession, roots: Sequence[str], exclude: Sequence[str] = (),
+def scan_metadata(spark: SparkSession, roots: Sequence[str], exclude: Sequence[str] = DEFAULT_EXCLUDE,
                   tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """List every entry below ``roots`` with the 17 index attributes, one tree level per round.
 
     Hidden and empty entries are listed, links are not followed.  Entries
-    matching an exclusion glob are left out, and a directory covered by a
-    ``dir/*`` glob is not descended into.  Returns ``(entries, errors)``.
+    matching an exclusion glob are left out; a directory is not descended into
+    only if a glob that ends in ``*`` covers all that can lie below it.  Names
+    that are not valid UTF-8 are returned as errors.  Returns ``(entries, errors)``.
     """
     tasks = tasks or spark.sparkContext.defaultParallelism
     stage = fresh_folder(spark, "walk")
@@ -139,12 +153,9 @@ def scan_metadata(spark: SparkSession, roots: Sequence[str], exclude: Sequence[s
     while True:
         done = spark.read.parquet(f"{stage}/level={depth}")
         frontier = done.where(F.col("is_dir") & F.col("error").isNull()).select("name", "depth_in_tree")
-        if exclude:
-            cond = None
-            for p in exclude:
-                c = F.col("name").like(glob_to_like(p)) | F.concat(F.col("name"), F.lit("/x")).like(glob_to_like(p))
-                cond = c if cond is None else cond | c
-            frontier = frontier.where(~cond)
+        for p in exclude:
+            if p.endswith("*"):
+                frontier = frontier.where(~F.concat(F.col("name"), F.lit("/")).like(glob_to_like(p)))
         if frontier.isEmpty():
             break
         nxt = frontier.repartition(tasks).mapInPandas(_list_children, out_schema)
@@ -194,9 +205,13 @@ def scan_checksums(spark: SparkSession, files: DataFrame, tasks: int | None = No
     return ok, errors
 
 
-def run_scan(spark: SparkSession, roots: Sequence[str], store: str, hostname: str, exclude: Sequence[str] = (),
+def run_scan(spark: SparkSession, roots: Sequence[str], store: str, hostname: str,
+             exclude: Sequence[str] = DEFAULT_EXCLUDE,
              export_to: str | None = None, version: str = "0.1.0") -> str:
-    """Take one snapshot: list, hash the regular files of that listing, store, register, publish, export."""
+    """Take one snapshot: list, hash the regular files of that listing, store, register, publish, export.
+
+    Read errors of both steps go to the store's ``scan_errors`` table, by scan.
+    """
     import uuid
 
     from scanledger.operators.entries import regular_files, stamp_scan
@@ -205,15 +220,17 @@ def run_scan(spark: SparkSession, roots: Sequence[str], store: str, hostname: st
 
     scan_uuid = str(uuid.uuid4())
     start = dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
-    entries, _ = scan_metadata(spark, roots, exclude)
+    entries, unlisted = scan_metadata(spark, roots, exclude)
     index = stamp_scan(entries, hostname, scan_uuid)
-    checksums, _ = scan_checksums(spark, regular_files(index))
+    checksums, unread = scan_checksums(spark, regular_files(index))
     checksums = stamp_scan(checksums, hostname, scan_uuid)
     index = index.checkpoint()
     checksums = checksums.checkpoint()
     finish = dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
     write_scans(index, store, "fs_index")
     write_scans(checksums, store, "fs_checksum")
+    (stamp_scan(unlisted.unionByName(unread), hostname, scan_uuid).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("scan_uuid").parquet(f"{store.rstrip('/')}/scan_errors"))
     row = spark.createDataFrame(
         [(scan_uuid, hostname, start, finish, version)],
         "scan_uuid string, hostname string, scan_time_start timestamp_ntz, scan_time_finish timestamp_ntz, version string",
