@@ -94,10 +94,21 @@ def test_links_cross_blocks(documents, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(documents(rows)).collect()} == {0}
 
 
-def test_base_scores_are_exact_and_classes_beat_them_on_held_out_texts(documents, odd):
+def three_languages():
     rng = random.Random(5)
     languages = [[f"{p}{i}" for i in range(80)] for p in ("th", "sch", "qu")]
-    rows = [(i, " ".join(rng.choice(languages[i % 3]) for _ in range(40))) for i in range(300)]
+    return [(i, " ".join(rng.choice(languages[i % 3]) for _ in range(40))) for i in range(300)]
+
+
+def test_classes_beat_word_frequencies_on_held_out_texts(documents):
+    docs = documents(three_languages()).select("doc_id", (F.col("doc_id") % 10 == 0).alias("held_out"), "text")
+    held = [r for r in class_lm.score_texts(docs, classes=8).collect() if r.held_out]
+    # Knowing the language is worth log10(3) = 0.48 a word.
+    assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.35 * sum(r.n_tokens for r in held)
+
+
+def test_base_scores_are_exact(documents, odd):
+    rows = three_languages()
     docs = documents(rows).unionByName(odd.where("doc_id IS NOT NULL")).withColumn("held_out", F.col("doc_id") % 10 == 0)
     counts = Counter()
     for r in docs.collect():
@@ -111,8 +122,6 @@ def test_base_scores_are_exact_and_classes_beat_them_on_held_out_texts(documents
         base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (distinct + 1))) for t in tokens)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t] > 0 for t in tokens), total)
-    held = [r for r in got if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
 def test_exchange_finds_classes_that_follow_each_other():
