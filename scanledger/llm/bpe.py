@@ -29,7 +29,7 @@ from scanledger.llm.packing import gather, pack, pack_ranks, starts_of, unpack,
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block is closed when its texts have this many characters.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 12_000_000
 #: part -1 is the block's documents, others are its words of that part.
 _ROWS = "block long, part int, doc_id array<long>, lengths binary, data binary"
 
