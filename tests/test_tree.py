@@ -69,3 +69,15 @@ def test_two_scans_give_the_expected_diff(spark, tmp_path):
     names = diffs.changed_names(read_store_table(spark, store, "fs_checksum"), pair, [])
     assert sorted(r.name[len(root):] for r in names.collect()) == ["/empty", "/new", "/sub/deep/b.txt"]
     assert read_store_table(spark, store, "fs_scan_history").count() == 2
+
+
+def test_exclusions_drop_only_what_they_match(spark, tmp_path):
+    root = str(tmp_path / "tree")
+    for name in ("srv/x/f", "srv/keep", "swap/in/f", "dev/sda", "dev/d/e"):
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        open(f"{root}/{name}", "w").close()
+    open(os.fsencode(root) + b"/bad\xff", "w").close()  # made up: not valid UTF-8
+    entries, errors = tree.scan_metadata(spark, [root], exclude=[f"{root}/srv/x", f"{root}/swap", f"{root}/dev/*"])
+    assert sorted(r["name"].removeprefix(root) for r in entries.collect()) == [
+        "", "/dev", "/srv", "/srv/keep", "/srv/x/f", "/swap/in", "/swap/in/f"]
+    assert [(r["name"], r["stage"]) for r in errors.collect()] == [(f"{root}/bad\\xff", "name")]
