@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.llm.common import read
+from scanledger.llm.common import bound_text_batches, read
 from scanledger.llm.packing import gather, pack, pack_ranks, starts_of, unpack, unpack_ranks
 
 #: The split pattern that belongs to the rank files.
@@ -144,6 +144,7 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | N
     number of shares that the distinct words of the corpus are dealt out in.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     parts = parts or min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = texts.mapInArrow(_split(parts, pattern), _ROWS)

@@ -11,12 +11,25 @@ from scanledger.session import checkpointed, fresh_folder
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slices of each group that running totals are made in; a group of 10^9 rows has 250,000 in each.
 SLICE_BITS = 12
+#: Rows that a Python worker is given at a time, where they hold whole texts.
+TEXT_ROWS = 500
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python workers in small batches, unless the session has its own setting.
+
+    Spark's default of 10,000 rows would hold tens of megabytes of text twice in the executor and
+    again in the worker.  Only the size of batches changes, never a result.
+    """
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, str(TEXT_ROWS))
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back, which cuts its lineage."""
     spark = df.sparkSession

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.llm.common import read, staged
+from scanledger.llm.common import bound_text_batches, read, staged
 from scanledger.llm.shingles import mix, shingle_set
 from scanledger.operators.clusters import connected_components
 
@@ -132,6 +132,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     have no shingles and are linked with nothing.  Rows that repeat an id are one vertex and share
     its component; rows without an id are kept and linked with nothing.
     """
+    bound_text_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     features = staged(texts.mapInArrow(_features, "doc_id long, n_shingles long, set_id binary, bands array<long>"), "sketches")
     classes = staged(features.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")

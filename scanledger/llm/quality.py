@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.llm.common import read
+from scanledger.llm.common import bound_text_batches, read
 from scanledger.llm.shingles import words
 
 #: Rows that the classifiers learn from, at most; all documents are scored.
@@ -109,6 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabell
 
     Without labels of both kinds every document with words is accepted.
     """
+    bound_text_batches(docs.sparkSession)
     order = F.xxhash64("doc_id")
     known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
              .orderBy(order, "doc_id").limit(labelled))
