@@ -116,7 +116,22 @@ def _encode_words(ranks):
     return encode
 
 
-def _assemble(rows: pa.Table) -> pa.Table:
+@functools.lru_cache(1)
+def _token_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The table of token bytes: where each id's bytes start, how many they are, and all bytes."""
+    tokens = {rank: token for token, rank in parse_ranks(data).items()}
+    table = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
+    lengths = np.array([len(t) for t in table], np.int64)
+    return starts_of(lengths), lengths, np.frombuffer(b"".join(table), np.uint8)
+
+
+def _decoded(encoded: pa.Array, ranks: bytes) -> pa.Array:
+    starts, lengths, flat = _token_bytes(ranks)
+    ids = (np.frombuffer(x.as_py() or b"", "<u4") for x in encoded)
+    return pa.array((gather(flat, starts[own], lengths[own]).tobytes() for own in ids), pa.binary())
+
+
+def _documents(rows: pa.Table) -> pa.Table:
     """One block: its documents' words replaced by the words' ids."""
     by_part = {row["part"]: row for row in rows.to_pylist()}
     docs = by_part.pop(-1)
@@ -136,12 +151,14 @@ def _assemble(rows: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs["doc_id"], pa.int64()), "ids": pa.array(out, pa.binary())})
 
 
-def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | None = None,
+           and_decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text as little-endian 32-bit numbers.
 
     ``docs`` has ``doc_id`` and ``text``; null counts as the empty text, which has no ids.
     Repeated rows are encoded each.  Strings of special tokens are ordinary text.  ``parts`` is the
-    number of shares that the distinct words of the corpus are dealt out in.
+    number of shares that the distinct words of the corpus are dealt out in.  ``and_decode`` adds
+    what :func:`decode` adds, without passing the ids to another Python worker.
     """
     spark = docs.sparkSession
     bound_text_batches(spark)
@@ -149,9 +166,16 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | N
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = texts.mapInArrow(_split(parts, pattern), _ROWS)
     share = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.col("block"))
-    coded = (blocks.repartition(parts, share)
-             .mapInArrow(_encode_words(spark.sparkContext.broadcast(ranks)), _ROWS))
-    return coded.groupBy("block").applyInArrow(_assemble, "doc_id long, ids binary")
+    shared = spark.sparkContext.broadcast(ranks)
+    coded = blocks.repartition(parts, share).mapInArrow(_encode_words(shared), _ROWS).groupBy("block")
+    if not and_decode:
+        return coded.applyInArrow(_documents, "doc_id long, ids binary")
+
+    def both(rows: pa.Table) -> pa.Table:
+        found = _documents(rows)
+        return found.append_column("decoded", _decoded(found.column("ids"), shared.value))
+
+    return coded.applyInArrow(both, "doc_id long, ids binary, decoded binary")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -160,17 +184,8 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     kept = encoded.drop("decoded")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(shared.value).items()}
-        table = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
-        lengths = np.array([len(t) for t in table], np.int64)
-        starts, flat = starts_of(lengths), np.frombuffer(b"".join(table), np.uint8)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some, out = batch.slice(at, 1000), []
-                for ids in some.column("ids"):
-                    own = np.frombuffer(ids.as_py() or b"", "<u4")
-                    out.append(gather(flat, starts[own], lengths[own]).tobytes())
-                yield some.append_column("decoded", pa.array(out, pa.binary()))
+            yield batch.append_column("decoded", _decoded(batch.column("ids"), shared.value))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return kept.mapInArrow(look_up, f"{schema}, decoded binary")
@@ -184,7 +199,7 @@ def digest_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, and_decode=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

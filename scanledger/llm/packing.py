@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import zstandard
 
+PIECES = 1 << 16
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress an array, its bytes grouped by significance (high bytes of small numbers are all 0)."""
@@ -32,10 +34,16 @@ def unpack_ranks(data: bytes) -> np.ndarray:
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The pieces ``values[start : start + length]`` one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if ends.size else 0
-    return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+    """The pieces ``values[start : start + length]`` one after the other.
+
+    Positions are worked out for some pieces at a time, as they take far more memory than the result.
+    """
+    out = [values[:0]]
+    for at in range(0, starts.size, PIECES):
+        size = lengths[at : at + PIECES]
+        ends = np.cumsum(size)
+        out.append(values[np.repeat(starts[at : at + PIECES] - (ends - size), size) + np.arange(int(ends[-1]))])
+    return np.concatenate(out)
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:

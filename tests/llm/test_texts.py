@@ -29,7 +29,8 @@ def texts_of(df):
 
 def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(odd):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=bpe.parse_ranks(file.read()), special_tokens={})
+        ranks = file.read()
+    plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=bpe.parse_ranks(ranks), special_tokens={})
     expect = Counter()
     for doc_id, text in texts_of(odd):
         ids = plain.encode_ordinary(text or "") if len(text or "") < 200_000 else None
@@ -38,6 +39,8 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(odd):
     got = Counter((r.doc_id, r.decoded_sha256, r.ids_sha256 if r.doc_id not in (7, 8) else None)
                   for r in bpe.digest_tokens(odd).collect())
     assert got == expect
+    decoded = bpe.decode(bpe.encode(odd, ranks), ranks).collect()
+    assert Counter((r.doc_id, bytes(r.decoded).decode()) for r in decoded) == Counter((i, t or "") for i, t in texts_of(odd))
 
 
 def test_exact_dedup_keeps_one_row_of_each_text_and_remembers_it(spark, odd, documents):
