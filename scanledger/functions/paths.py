@@ -92,3 +92,11 @@ def under(name: Column, directory: Column) -> Column:
     return F.when(directory == "/", name != "/").otherwise(
         name.startswith(F.concat(directory, F.lit("/")))
     )
+
+
+def ancestors(name: Column) -> Column:
+    """Every directory above an absolute path, from ``/`` down: ``/etc/ssh/x`` gives ``/, /etc, /etc/ssh``."""
+    parts = F.split(name, "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
+                        lambda n: F.when(n == 1, F.lit("/")).otherwise(F.array_join(F.slice(parts, F.lit(1), n), "/")))
+    return F.when(F.size(parts) > 1, above).otherwise(F.array().cast("array<string>"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.operators import clusters, diffs, entries, forecast, history, inventory, lookups, sketches
+from scanledger.operators import clusters, diffs, entries, forecast, history, incidents, inventory, lookups, sketches
 from scanledger.plans.params import enabled_rules
+from scanledger.sources import run_logs
 from scanledger.sources.tables import Tables
 
 PAIR_KEYS = ["hostname", "previous_scan_uuid", "scan_uuid"]
@@ -454,3 +455,30 @@ def change_anomaly_scores(spark: SparkSession, store: str) -> DataFrame:
         "directory", parent_directory(F.col("name"))
     )
     return forecast.change_anomaly_scores(now, past)
+
+
+# -- run logs and incidents --------------------------------------------------------------------
+
+def scan_throughput(spark: SparkSession, store: str) -> DataFrame:
+    """Files listed and bytes hashed per second in each run."""
+    t = Tables(spark, store)
+    return incidents.scan_throughput(run_logs.parse_runs(t.run_log_lines)[0], t.fs_index, t.fs_checksum)
+
+
+def storage_by_device(spark: SparkSession, store: str) -> DataFrame:
+    """Bytes that each mounted device holds in its host's latest scan, hard links counted once."""
+    t = Tables(spark, store)
+    return incidents.storage_by_device(_latest_index(t), t.scan_mounts)
+
+
+def explain_removed_paths(spark: SparkSession, store: str) -> DataFrame:
+    """Why each path lost its checksum between two consecutive scans of a host."""
+    t = Tables(spark, store)
+    errors, _ = run_logs.parse_read_errors(t.run_log_lines)
+    return incidents.explain_removed_paths(t.fs_index, t.fs_checksum, history.consecutive_pairs(t.fs_scan_history), errors)
+
+
+def recovery_sources(spark: SparkSession, store: str) -> DataFrame:
+    """Where the former content of each host's modified and removed files still exists."""
+    t = Tables(spark, store)
+    return incidents.recovery_sources(changed_paths_detail(spark, store), t.fs_checksum, _latest(t), t.fs_scan_history)

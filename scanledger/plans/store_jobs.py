@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scanledger.session import fresh_folder
 from scanledger.sinks import ingest, store
-from scanledger.sources import listings
+from scanledger.sources import listings, run_logs
 from scanledger.sources.tables import Tables, read_table
 
 
@@ -112,3 +112,22 @@ def publish_views(spark: SparkSession, source: str) -> DataFrame:
     return spark.table("fs_full_report_last").select(
         "hostname", "scan_uuid", "name", "type", "checksum_scan_uuid", "checksum"
     ).withColumn("view", F.lit("fs_full_report_last"))
+
+
+def _with_rejects(spark: SparkSession, parsed: tuple[DataFrame, DataFrame], table: str) -> DataFrame:
+    """Write accepted rows as ``table`` and the other lines as ``<table>_rejects``; the rows written."""
+    out, (rows, rejects) = fresh_folder(spark, table), parsed
+    rows.write.parquet(f"{out}/{table}")
+    rejects.write.parquet(f"{out}/{table}_rejects")
+    return spark.read.schema(rows.schema).parquet(f"{out}/{table}")
+
+
+def import_run_logs(spark: SparkSession, source: str) -> DataFrame:
+    """Load the run logs of ``source`` into a table of runs; lines of no known form go to its rejects."""
+    return _with_rejects(spark, run_logs.parse_runs(Tables(spark, source).run_log_lines), "scan_runs").select(
+        *run_logs.RUN_COLUMNS)
+
+
+def scan_read_errors(spark: SparkSession, source: str) -> DataFrame:
+    """Load the error logs of ``source`` into a table of read errors; other lines go to its rejects."""
+    return _with_rejects(spark, run_logs.parse_read_errors(Tables(spark, source).run_log_lines), "read_errors")

@@ -68,6 +68,16 @@ LISTING_LINES = _struct(
     ("line", StringType()),
 )
 
+RUN_LOG_LINES = LISTING_LINES
+
+SCAN_MOUNTS = _struct(
+    ("mount_id", LongType()),
+    ("hostname", StringType()),
+    ("scan_uuid", StringType()),
+    ("mount_point", StringType()),
+    ("device_id", LongType()),
+)
+
 HOST_ACCOUNTS = _struct(
     ("account_id", LongType()),
     ("hostname", StringType()),
@@ -118,6 +128,8 @@ TABLES: dict[str, StructType] = {
     "digest_watchlist": DIGEST_WATCHLIST,
     "path_watchlist": PATH_WATCHLIST,
     "exclude_rules": EXCLUDE_RULES,
+    "run_log_lines": RUN_LOG_LINES,
+    "scan_mounts": SCAN_MOUNTS,
 }
 
 INDEX_COLUMNS = FS_INDEX.fieldNames()
