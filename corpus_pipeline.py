@@ -13,6 +13,8 @@ from scanledger.llm import bpe, exact_dedup, mixing, near_dedup, quality
 from scanledger.llm.common import read, staged
 from scanledger.session import fresh_folder
 
+PIPELINE_BLOCK_CHARS = 4_000_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -38,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of all texts."""
-    return bpe.digest_tokens(docs)
+    """Token counts and digests of all texts, in small blocks, as executors still hold memory of earlier stages."""
+    return bpe.digest_tokens(docs, block_chars=PIPELINE_BLOCK_CHARS)
 
 
 STAGES = [

@@ -23,12 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.llm.common import bound_text_batches, read
+from scanledger.llm.common import TEXT_ROWS, bound_text_batches, read
 from scanledger.llm.packing import gather, pack, pack_ranks, starts_of, unpack, unpack_ranks
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A block is closed when its texts have this many characters.
+#: A block is closed when its texts have this many characters.  Smaller blocks take less memory, but
+#: more words are shuffled, as each block has its own copy of the frequent ones.
 BLOCK_CHARS = 12_000_000
 #: part -1 is the block's documents, others are its words of that part.
 _ROWS = "block long, part int, doc_id array<long>, lengths binary, data binary"
@@ -70,7 +71,7 @@ _SCHEMA = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("doc_id", pa.
                      ("lengths", pa.binary()), ("data", pa.binary())])
 
 
-def _split(parts: int, pattern: str):
+def _split(parts: int, pattern: str, block_chars: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, first = regex.compile(pattern).findall, TaskContext.get().partitionId() << 24
         ids, docs, numbers, chars, block = [], [], _Numbers(), 0, first
@@ -80,7 +81,7 @@ def _split(parts: int, pattern: str):
                 ids.append(doc_id)
                 docs.append(np.fromiter(map(numbers.__getitem__, pieces), np.uint32, len(pieces)))
                 chars += len(text.as_py())
-                if chars >= BLOCK_CHARS:
+                if chars >= block_chars:
                     yield _block_rows(block, ids, docs, numbers, parts)
                     ids, docs, numbers, chars, block = [], [], _Numbers(), 0, block + 1
         if ids:
@@ -152,7 +153,7 @@ def _documents(rows: pa.Table) -> pa.Table:
 
 
 def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | None = None,
-           and_decode: bool = False) -> DataFrame:
+           and_decode: bool = False, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text as little-endian 32-bit numbers.
 
     ``docs`` has ``doc_id`` and ``text``; null counts as the empty text, which has no ids.
@@ -164,7 +165,7 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | N
     bound_text_batches(spark)
     parts = parts or min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = texts.mapInArrow(_split(parts, pattern), _ROWS)
+    blocks = texts.mapInArrow(_split(parts, pattern, block_chars), _ROWS)
     share = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.col("block"))
     shared = spark.sparkContext.broadcast(ranks)
     coded = blocks.repartition(parts, share).mapInArrow(_encode_words(shared), _ROWS).groupBy("block")
@@ -172,8 +173,8 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | N
         return coded.applyInArrow(_documents, "doc_id long, ids binary")
 
     def both(rows: pa.Table) -> pa.Table:
-        found = _documents(rows)
-        return found.append_column("decoded", _decoded(found.column("ids"), shared.value))
+        return pa.Table.from_batches([batch.append_column("decoded", _decoded(batch.column("ids"), shared.value))
+                                      for batch in _documents(rows).to_batches(max_chunksize=TEXT_ROWS)])
 
     return coded.applyInArrow(both, "doc_id long, ids binary, decoded binary")
 
@@ -191,7 +192,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return kept.mapInArrow(look_up, f"{schema}, decoded binary")
 
 
-def digest_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def digest_tokens(docs: DataFrame, vocabulary: str | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Encode and decode whole texts: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     ``vocabulary`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the folder that the
@@ -199,7 +200,7 @@ def digest_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    return encode(docs, ranks, and_decode=True).select(
+    return encode(docs, ranks, and_decode=True, block_chars=block_chars).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
