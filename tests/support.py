@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "fs_index", "fs_checksum", "fs_scan_history", "listing_lines", "host_accounts",
-    "file_contents", "digest_watchlist", "path_watchlist", "exclude_rules",
+    "file_contents", "digest_watchlist", "path_watchlist", "exclude_rules", "run_log_lines", "scan_mounts",
 ]
 
 
