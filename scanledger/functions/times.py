@@ -17,9 +17,14 @@ def whole_second_time(text: Column) -> Column:
     return F.when(head.rlike(_WHOLE_SECONDS), head.try_cast("timestamp_ntz"))
 
 
+def cut_to(time: Column, characters: int, rest: str = "") -> Column:
+    """A zone-less time cut to the first characters of its text, such as 13 and ``:00:00`` for the hour.
+
+    ``date_trunc`` would take it for a time of the session's zone, and move hours that this zone skips.
+    """
+    return F.concat(F.substring(time.cast("string"), 1, characters), F.lit(rest)).cast("timestamp_ntz")
+
+
 def duration_seconds(start: Column, finish: Column) -> Column:
     """Whole seconds from start to finish, both cut to the second; negative when finish is earlier."""
-    def cut(time: Column) -> Column:
-        return F.date_trunc("second", time).cast("timestamp_ntz")
-
-    return F.timestamp_diff("SECOND", cut(start), cut(finish))
+    return F.timestamp_diff("SECOND", cut_to(start, 19), cut_to(finish, 19))

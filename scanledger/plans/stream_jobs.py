@@ -24,8 +24,7 @@ def stream_import_listings(spark: SparkSession, landing: str, out: str | None =
     """Typed index rows of listing lines, parsed as the lines land (rejects in ``out/index_rejects``)."""
     out = out or fresh_folder(spark, "stream-listings")
     jobs.import_listings_stream(spark, landing, out).awaitTermination()
-    rows = spark.read.parquet(table_dir(out, "index_rows"))
-    return rows.select("source_file", "line_no", *schemas.INDEX_COLUMNS)
+    return jobs.read_output(spark, out, "index_rows").select("source_file", "line_no", *schemas.INDEX_COLUMNS)
 
 
 def stream_watchlist_alerts(spark: SparkSession, landing: str, tables: str, out: str | None = None) -> DataFrame:
@@ -40,7 +39,7 @@ def stream_changed_paths(spark: SparkSession, landing: str, tables: str, out: st
     """Changed paths of every landed history row against the same host's previous scan."""
     out = out or fresh_folder(spark, "stream-changed")
     jobs.changed_paths_stream(spark, landing, Tables(spark, tables).fs_checksum, out).awaitTermination()
-    return spark.read.parquet(table_dir(out, "changed")).select("hostname", "previous_scan_uuid", "scan_uuid", "name")
+    return jobs.read_output(spark, out, "changed").select("hostname", "previous_scan_uuid", "scan_uuid", "name")
 
 
 def stream_scan_activity(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:

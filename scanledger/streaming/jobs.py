@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from scanledger import schemas
+from scanledger.functions.times import cut_to
 from scanledger.operators import diffs, history, lookups
 from scanledger.sinks.store import PARTITIONS, exists, table_dir
 from scanledger.sources import listings
@@ -31,6 +33,30 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _replace(rows: DataFrame, touched: DataFrame, key: str, path: str) -> None:
+    """Replace the partitions of all ``touched`` keys, also of those that have no rows any more.
+
+    Spark leaves a partition alone that gets no row, so each gets one that holds nothing but its key;
+    :func:`read_output` leaves these out.
+    """
+    (rows.unionByName(touched.select(key).distinct(), allowMissingColumns=True)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
+
+
+#: The tables that are replaced by partition, with their columns; the first is never NULL in a row.
+OUTPUTS = {
+    "index_rows": StructType([schemas.LISTING_LINES["line_no"], *schemas.FS_INDEX, schemas.LISTING_LINES["source_file"]]),
+    "index_rejects": "line_no long, line string, reason string, source_file string",
+    "changed": "name string, hostname string, previous_scan_uuid string, scan_uuid string",
+}
+
+
+def read_output(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows of one of the ``OUTPUTS`` kept below ``out``; none if nothing has arrived yet."""
+    rows = _read(spark, table_dir(out, table), OUTPUTS[table])
+    return rows.where(F.col(rows.columns[0]).isNotNull())
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -55,8 +81,7 @@ def import_listings_stream(spark: SparkSession, source: str, out: str, available
         lines = lines.dropDuplicates(["source_file", "line_no"])
         rows, rejects = listings.parse_index_listing(lines)
         for df, name in ((rows, "index_rows"), (rejects, "index_rejects")):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("source_file").parquet(table_dir(out, name)))
+            _replace(df, touched, "source_file", table_dir(out, name))
 
     return _run(read_stream(spark, source, "listing_lines"), handle, table_dir(out, "_checkpoint"), available_now)
 
@@ -99,8 +124,7 @@ def changed_paths_stream(spark: SparkSession, source: str, checksums: DataFrame,
         todo = pairs.join(affected, "id", "left_semi").select("hostname", "previous_scan_uuid", "scan_uuid")
         keys = ["hostname", "previous_scan_uuid", "scan_uuid"]
         result = diffs.changed_names(checksums, todo, keys).select(*keys, "name")
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("scan_uuid").parquet(changed))
+        _replace(result, todo, "scan_uuid", changed)
 
     return _run(read_stream(spark, source, "fs_scan_history"), handle, table_dir(out, "_checkpoint"), available_now)
 
@@ -112,7 +136,7 @@ def scan_activity_stream(spark: SparkSession, source: str, out: str, available_n
     """
     seen_path = table_dir(out, "history_seen")
     activity = table_dir(out, "activity")
-    hour = F.date_trunc("hour", F.col("scan_time_start")).cast("timestamp_ntz")
+    hour = cut_to(F.col("scan_time_start"), 13, ":00:00")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(seen_path)
@@ -123,7 +147,7 @@ def scan_activity_stream(spark: SparkSession, source: str, out: str, available_n
             F.count("*").alias("scans"),
             F.count_distinct("hostname").alias("hosts"),
             F.count(F.when(F.col("scan_time_finish").isNull(), 1)).alias("unfinished"),
-        ).withColumn("hour_key", F.date_format("window_start", "yyyyMMddHH"))
+        ).withColumn("hour_key", F.regexp_replace(F.substring(F.col("window_start").cast("string"), 1, 13), "[- ]", ""))
         (agg.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("hour_key").parquet(activity))
 
