@@ -64,3 +64,11 @@ def test_removed_paths_are_told_from_unreadable_ones(spark):
     assert got == [("three", "/kept", "no_data", None), ("three", "/last", "no_data", None), ("two", "/a/b/c", "hidden", None),
                    ("two", "/ab/c", "deleted", None), ("two", "/f", "unhashed", "busy"), ("two", "/gone", "deleted", None),
                    ("two", "/l", "replaced", None)]
+
+
+def test_throughput_counts_names_once_and_only_hashed_files(spark):
+    index = spark.createDataFrame([("aa", "/f", "f", 6), ("aa", "/f", "f", 9), ("aa", "/g", "f", 5), ("aa", "/d", "d", 4)],
+                                  "scan_uuid string, name string, type string, size_bytes long")
+    checksums = spark.createDataFrame([("aa", "/f"), ("aa", "/f"), ("aa", "/d")], "scan_uuid string, name string")
+    rows = incidents.scan_throughput(run_logs.parse_runs(log(spark))[0], index, checksums).collect()
+    assert [tuple(r) for r in rows] == [(2, "web", "aa", 3, 3, 1.0, 9, None, None)]
