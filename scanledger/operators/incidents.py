@@ -115,3 +115,23 @@ def recovery_sources(changes: DataFrame, checksums: DataFrame, latest: DataFrame
                 "hostname", "name", "change", "old_checksum", F.coalesce("copies", F.lit(0)).alias("copies"),
                 F.when(own, F.col("hostname")).otherwise(F.col("other.hostname")).alias("source_hostname"),
                 F.when(own, F.col("own_name")).otherwise(F.col("other.first_name")).alias("source_name"), "last_id"))
+
+
+def integrity_findings(latest: DataFrame, found: dict[str, DataFrame], changes: DataFrame,
+                       checksums: DataFrame) -> DataFrame:
+    """One row per host and path that any check found, with all reasons, the change and the digest.
+
+    ``found`` maps a reason to the ``hostname, name`` rows of its check; ``latest`` and
+    ``checksums`` are of each host's latest scan, ``changes`` has at most one row per path.
+    """
+    hits = None
+    for reason, rows in found.items():
+        one = rows.select("hostname", "name", F.lit(reason).alias("reason"))
+        hits = one if hits is None else hits.unionByName(one)
+    paths = hits.groupBy("hostname", "name").agg(F.array_join(F.array_sort(F.collect_set("reason")), ",").alias("reasons"))
+    digests = checksums.join(paths, ["hostname", "name"], "left_semi").groupBy("hostname", "name").agg(
+        F.max("checksum").alias("checksum"))
+    return (paths.join(latest.select("hostname", "scan_uuid"), "hostname")
+            .join(changes.select("hostname", "name", "change"), ["hostname", "name"], "left")
+            .join(digests, ["hostname", "name"], "left")
+            .select("hostname", "scan_uuid", "name", "reasons", "change", "checksum"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.operators import clusters, diffs, entries, forecast, history, incidents, inventory, lookups, sketches
+from scanledger.operators import clusters, diffs, entries, forecast, history, incidents, inventory, lookups, sketches, trees
 from scanledger.plans.params import enabled_rules
+from scanledger.session import checkpointed
 from scanledger.sources import run_logs
 from scanledger.sources.tables import Tables
 
@@ -482,3 +483,31 @@ def recovery_sources(spark: SparkSession, store: str) -> DataFrame:
     """Where the former content of each host's modified and removed files still exists."""
     t = Tables(spark, store)
     return incidents.recovery_sources(changed_paths_detail(spark, store), t.fs_checksum, _latest(t), t.fs_scan_history)
+
+
+def duplicate_trees(spark: SparkSession, store: str) -> DataFrame:
+    """Directory trees that exist more than once across the hosts' latest scans and the system images."""
+    t = Tables(spark, store)
+    latest, scan = _latest(t), ["hostname", "scan_uuid"]
+    columns = [*scan, "name", "type", "symlink_target"]
+    images = t.image_entries
+    digests = entries.of_latest_scans(t.fs_checksum, latest).select(*scan, "name", "checksum")
+    return trees.duplicate_trees(
+        entries.of_latest_scans(t.fs_index, latest).select(*columns).unionByName(images.select(*columns)),
+        digests.unionByName(images.select(*digests.columns)))
+
+
+def integrity_findings(spark: SparkSession, store: str) -> DataFrame:
+    """Each path a reviewer must look at since its host's last scan, with all reasons in one row."""
+    t = Tables(spark, store)
+    latest, pairs = _latest(t), history.last_two_per_host(t.fs_scan_history, False).select(*PAIR_KEYS)
+    sums = entries.of_latest_scans(t.fs_checksum, latest)
+    changes = checkpointed(changed_paths_detail(spark, store))
+    watched = t.path_watchlist.select("name", F.col("hostname").alias("only")).distinct()
+    return incidents.integrity_findings(latest, {
+        "watched_digest": lookups.find_by_checksum(sums, t.digest_watchlist),
+        "watched_path": changes.join(watched, "name").where("only IS NULL OR only = hostname"),
+        "privileged": new_privileged_files(spark, store),
+        "disguised": diffs.disguised_edits(t.fs_index, t.fs_checksum, pairs, PAIR_KEYS),
+        "tampered": inventory.tampered_system_files(sums),
+    }, changes, sums)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanledger.operators import history, versions
+from scanledger.plans import reports
 from scanledger.session import fresh_folder
 from scanledger.sinks import ingest, store
 from scanledger.sources import listings, run_logs
@@ -131,3 +133,28 @@ def import_run_logs(spark: SparkSession, source: str) -> DataFrame:
 def scan_read_errors(spark: SparkSession, source: str) -> DataFrame:
     """Load the error logs of ``source`` into a table of read errors; other lines go to its rejects."""
     return _with_rejects(spark, run_logs.parse_read_errors(Tables(spark, source).run_log_lines), "read_errors")
+
+
+def integrity_report(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Write the review report of each host's latest scan as a table by host and scan.
+
+    Every scan also has a row without a name, so that a rerun that finds nothing replaces what an
+    earlier one found.  Returns the findings of this run, read back from the table.
+    """
+    out = out or fresh_folder(spark, "integrity-report")
+    latest = history.latest_per_host(Tables(spark, source).fs_scan_history).select("hostname", "scan_uuid")
+    rows = reports.integrity_findings(spark, source)
+    (rows.unionByName(latest, allowMissingColumns=True).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("hostname", "scan_uuid").parquet(out))
+    written = spark.read.schema(rows.schema).parquet(out).where("name IS NOT NULL")
+    return written.join(latest, ["hostname", "scan_uuid"], "left_semi").select(*rows.columns)
+
+
+def build_version_history(spark: SparkSession, source: str, stored: str | None = None) -> DataFrame:
+    """Write each file's states over its host's scans as a table; with ``stored``, a table written before, only add newer scans."""
+    t, out = Tables(spark, source), fresh_folder(spark, "versions")
+    tables = (t.fs_index, t.fs_checksum, t.fs_scan_history)
+    rows = (versions.extend_version_history(spark.read.parquet(stored), *tables) if stored
+            else versions.version_history(*tables))
+    rows.write.parquet(out)
+    return spark.read.schema(rows.schema).parquet(out)

@@ -115,6 +115,18 @@ EXCLUDE_RULES = _struct(
     ("note", StringType()),
 )
 
+IMAGE_ENTRIES = _struct(
+    ("entry_id", LongType()),
+    ("hostname", StringType()),
+    ("scan_uuid", StringType()),
+    ("parent_directory", StringType()),
+    ("name", StringType()),
+    ("type", StringType()),
+    ("symlink_target", StringType()),
+    ("size_bytes", LongType()),
+    ("checksum", StringType()),
+)
+
 # Errors met while listing or hashing a tree: the path, the stage and the message.
 SCAN_ERRORS = _struct(("name", StringType()), ("stage", StringType()), ("message", StringType()))
 
@@ -130,6 +142,7 @@ TABLES: dict[str, StructType] = {
     "exclude_rules": EXCLUDE_RULES,
     "run_log_lines": RUN_LOG_LINES,
     "scan_mounts": SCAN_MOUNTS,
+    "image_entries": IMAGE_ENTRIES,
 }
 
 INDEX_COLUMNS = FS_INDEX.fieldNames()
