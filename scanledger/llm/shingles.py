@@ -15,6 +15,8 @@ _RNG = np.random.default_rng(20240601)
 #: A random odd value per byte, upper-case letters taking that of their lower-case form.
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]
+_LOWER = np.arange(256, dtype=np.uint16)
+_LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -33,7 +35,7 @@ def _chunk_words(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True]))))
     start, end = edge[::2], edge[1::2]
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * _POWERS[: raw.size], dtype=np.uint64)))
-    tails = raw[end - 1].astype(np.uint16) * np.uint16(256) + raw[np.maximum(end - 2, start)]
+    tails = _LOWER[raw[end - 1]] * np.uint16(256) + _LOWER[raw[np.maximum(end - 2, start)]]
     return mix((total[end] - total[start]) * _INVERSE[start] + (end - start).astype(np.uint64)), tails
 
 
@@ -42,11 +44,11 @@ def _long_word(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for at in range(0, raw.size, CHUNK):
         piece = raw[at : at + CHUNK]
         h = mix(h + np.sum(_BYTE[piece] * _POWERS[: piece.size], dtype=np.uint64) + np.uint64(piece.size))
-    return h, raw[-1:].astype(np.uint16) * np.uint16(256) + raw[-2:-1]
+    return h, _LOWER[raw[-1:]] * np.uint16(256) + _LOWER[raw[-2:-1]]
 
 
 def words(text: str | bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash and the last two bytes of each word, in order.
+    """A 64-bit hash and the last two bytes, lower-cased, of each word, in order.
 
     Long texts are read in chunks that end between words, so that memory stays near that of the
     words; a word longer than a chunk is hashed piece by piece.

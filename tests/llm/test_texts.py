@@ -110,6 +110,19 @@ def test_classes_beat_word_frequencies_on_held_out_texts(documents):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.35 * sum(r.n_tokens for r in held)
 
 
+def test_rare_words_get_classes_from_their_own_neighbours(documents):
+    # Made-up words: half the tokens are frequent words of a language, half are rare ones that all end alike.
+    rng, rows = random.Random(5), []
+    for i in range(3000):
+        own = "abc"[i % 3]
+        rows.append((i, " ".join(f"{own}{rng.randrange(10)}" if rng.random() < 0.5 else f"{own}{rng.randrange(2000)}zz" for _ in range(24))))
+    docs = documents(rows).select("doc_id", (F.col("doc_id") % 10 == 0).alias("held_out"), "text")
+    held = [r for r in class_lm.score_texts(docs, classes=4).collect() if r.held_out]
+    # Knowing the language is worth log10(3) = 0.48 a word.
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 0.35
+
+
 def test_base_scores_are_exact(documents, odd):
     rows = three_languages()
     docs = documents(rows).unionByName(odd.where("doc_id IS NOT NULL")).withColumn("held_out", F.col("doc_id") % 10 == 0)
