@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from scanledger.llm import bpe, class_lm, exact_dedup, licences, near_dedup
-from scanledger.llm.licence_texts import MIT
+from scanledger.llm.licence_texts import MIT, TEMPLATES
 from scanledger.session import fresh_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -176,6 +176,16 @@ def test_licences_match_by_dice_of_bigrams(documents, odd):
     assert math.isclose(row.similarity, 2 * len(a & b) / (len(a) + len(b)))
 
 
+def test_licences_inside_longer_texts_are_found(documents):
+    article = "The river rose again in spring. Nobody in the village had seen the like, and boats lay in the fields. " * 8
+    apache = max((text for name, text in TEMPLATES if name == "Apache-2.0"), key=len)
+    docs = documents([(1, f"{article}\n\n{MIT}\n\n{article}"), (2, f"{article}\n\n{apache}\n\n{article}"), (3, article),
+                      (4, f"{article}Released under the MIT License. {article}"), (5, f"{MIT}\n\n{article}\n\n{MIT}")])
+    got = Counter((r.doc_id, r.licence) for r in licences.scan_licences(docs).where("similarity > 0.95").collect())
+    assert got[1, "MIT"] == got[2, "Apache-2.0"] == got[4, "MIT"] == 1 and got[5, "MIT"] == 2
+    assert {i for i, _ in got} == {1, 2, 4, 5}
+
+
 def test_crc_of_ids_chooses_the_held_out_texts(spark, documents, tmp_path):
     documents([(i, "a b") for i in range(50)]).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.held_out for r in class_lm.score_documents(spark, str(tmp_path)).collect()}
