@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame that is written as Parquet and
-read again as the next stage's documents.  All but the last return the columns of ``documents``.
+read again as the next stage's documents.  All but the last return the columns of ``documents``;
+from the source mix on, ``position`` is a row's training time, so sorting the result by ``position`` and
+``doc_id`` gives the training order.
 """
 
 from __future__ import annotations
@@ -36,12 +38,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents in training order, each as often as the mix uses it."""
-    return mixing.training_order(mixing.mix(docs))
+    return mixing.training_order(mixing.mix(docs), keep_position=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of all texts, in small blocks, as executors still hold memory of earlier stages."""
-    return bpe.digest_tokens(docs, block_chars=PIPELINE_BLOCK_CHARS)
+    """Token ids of all texts with counts, digests and positions.
+
+    Blocks are small, as executors still hold memory of earlier stages.
+    """
+    return bpe.digest_tokens(docs, block_chars=PIPELINE_BLOCK_CHARS, keep=("position", "ids"))
 
 
 STAGES = [

@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: more words are shuffled, as each block has its own copy of the frequent ones.
 BLOCK_CHARS = 12_000_000
 #: part -1 is the block's documents, others are its words of that part.
-_ROWS = "block long, part int, doc_id array<long>, lengths binary, data binary"
+_ROWS = "block long, part int, doc_id array<long>, lengths binary, data binary, position array<double>"
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -48,7 +48,7 @@ class _Numbers(dict):
         return number
 
 
-def _block_rows(block: int, ids: list, docs: list[np.ndarray], numbers: _Numbers, parts: int) -> pa.RecordBatch:
+def _block_rows(block: int, ids: list, positions: list, docs: list[np.ndarray], numbers: _Numbers, parts: int) -> pa.RecordBatch:
     """The block's rows, its words renumbered by falling frequency, which makes most numbers small."""
     flat = np.concatenate(docs)
     order = np.argsort(-np.bincount(flat, minlength=len(numbers)), kind="stable")
@@ -58,34 +58,36 @@ def _block_rows(block: int, ids: list, docs: list[np.ndarray], numbers: _Numbers
     words = [found[i].encode() for i in order.tolist()]
     part = np.fromiter((zlib.crc32(w) % parts for w in words), np.uint32, len(words))
     sizes = np.array([d.size for d in docs], np.uint32)
-    rows = [(block, -1, ids, pack(np.concatenate([sizes, part])), pack_ranks(rank[flat]))]
+    rows = [(block, -1, ids, pack(np.concatenate([sizes, part])), pack_ranks(rank[flat]), positions)]
     by_part: list[list[bytes]] = [[] for _ in range(parts)]
     for word, p in zip(words, part.tolist()):
         by_part[p].append(word)
-    rows += [(block, p, [], pack(np.array([len(w) for w in some], np.uint32)), pack(np.frombuffer(b"".join(some), np.uint8)))
+    rows += [(block, p, [], pack(np.array([len(w) for w in some], np.uint32)), pack(np.frombuffer(b"".join(some), np.uint8)), [])
              for p, some in enumerate(by_part) if some]
-    return pa.record_batch(dict(zip(("block", "part", "doc_id", "lengths", "data"), map(list, zip(*rows)))), schema=_SCHEMA)
+    return pa.record_batch(dict(zip(_SCHEMA.names, map(list, zip(*rows)))), schema=_SCHEMA)
 
 
 _SCHEMA = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("doc_id", pa.list_(pa.int64())),
-                     ("lengths", pa.binary()), ("data", pa.binary())])
+                     ("lengths", pa.binary()), ("data", pa.binary()), ("position", pa.list_(pa.float64()))])
 
 
 def _split(parts: int, pattern: str, block_chars: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, first = regex.compile(pattern).findall, TaskContext.get().partitionId() << 24
-        ids, docs, numbers, chars, block = [], [], _Numbers(), 0, first
+        ids, positions, docs, numbers, chars, block = [], [], [], _Numbers(), 0, first
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            own = batch.column(2).to_pylist() if batch.num_columns > 2 else []
+            for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
                 pieces = find(text.as_py())
                 ids.append(doc_id)
+                positions += own[i : i + 1]
                 docs.append(np.fromiter(map(numbers.__getitem__, pieces), np.uint32, len(pieces)))
                 chars += len(text.as_py())
                 if chars >= block_chars:
-                    yield _block_rows(block, ids, docs, numbers, parts)
-                    ids, docs, numbers, chars, block = [], [], _Numbers(), 0, block + 1
+                    yield _block_rows(block, ids, positions, docs, numbers, parts)
+                    ids, positions, docs, numbers, chars, block = [], [], [], _Numbers(), 0, block + 1
         if ids:
-            yield _block_rows(block, ids, docs, numbers, parts)
+            yield _block_rows(block, ids, positions, docs, numbers, parts)
 
     return blocks
 
@@ -149,7 +151,8 @@ def _documents(rows: pa.Table) -> pa.Table:
         own = numbers[end : end + count]
         out.append(gather(flat, starts[own], lengths[own]).astype("<u4").tobytes())
         end += count
-    return pa.table({"doc_id": pa.array(docs["doc_id"], pa.int64()), "ids": pa.array(out, pa.binary())})
+    placed = {"position": pa.array(docs["position"], pa.float64())} if docs["position"] else {}
+    return pa.table({"doc_id": pa.array(docs["doc_id"], pa.int64()), **placed, "ids": pa.array(out, pa.binary())})
 
 
 def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | None = None,
@@ -159,24 +162,27 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | N
     ``docs`` has ``doc_id`` and ``text``; null counts as the empty text, which has no ids.
     Repeated rows are encoded each.  Strings of special tokens are ordinary text.  ``parts`` is the
     number of shares that the distinct words of the corpus are dealt out in.  ``and_decode`` adds
-    what :func:`decode` adds, without passing the ids to another Python worker.
+    what :func:`decode` adds, without passing the ids to another Python worker.  A column ``position``
+    of ``docs``, the training time, is returned too.
     """
     spark = docs.sparkSession
     bound_text_batches(spark)
     parts = parts or min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                        *[F.col("position").cast("double").alias("position")] * ("position" in docs.columns))
+    columns = "doc_id long, position double, ids binary" if "position" in docs.columns else "doc_id long, ids binary"
     blocks = texts.mapInArrow(_split(parts, pattern, block_chars), _ROWS)
     share = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.col("block"))
     shared = spark.sparkContext.broadcast(ranks)
     coded = blocks.repartition(parts, share).mapInArrow(_encode_words(shared), _ROWS).groupBy("block")
     if not and_decode:
-        return coded.applyInArrow(_documents, "doc_id long, ids binary")
+        return coded.applyInArrow(_documents, columns)
 
     def both(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches([batch.append_column("decoded", _decoded(batch.column("ids"), shared.value))
                                       for batch in _documents(rows).to_batches(max_chunksize=TEXT_ROWS)])
 
-    return coded.applyInArrow(both, "doc_id long, ids binary, decoded binary")
+    return coded.applyInArrow(both, f"{columns}, decoded binary")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -192,9 +198,12 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return kept.mapInArrow(look_up, f"{schema}, decoded binary")
 
 
-def digest_tokens(docs: DataFrame, vocabulary: str | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def digest_tokens(docs: DataFrame, vocabulary: str | None = None, block_chars: int = BLOCK_CHARS,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode and decode whole texts: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
+    Columns of :func:`encode` that are named in ``keep`` are returned too.
+
     ``vocabulary`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the folder that the
     environment variable TOKENIZER_DIR names.
     """
@@ -202,7 +211,7 @@ def digest_tokens(docs: DataFrame, vocabulary: str | None = None, block_chars: i
         ranks = file.read()
     return encode(docs, ranks, and_decode=True, block_chars=block_chars).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *keep)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,10 +91,13 @@ def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, share
         F.transform("_uses", lambda at: position(at / F.col("target"), F.col("schedule"))).alias("positions"))
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
-    """The documents themselves, whole, once per use, range-sorted by training time."""
+def training_order(mixed: DataFrame, keep_position: bool = False) -> DataFrame:
+    """The documents themselves, whole, once per use, range-sorted by training time.
+
+    ``keep_position`` adds that time as ``position``.
+    """
     return (mixed.select("row", F.explode("positions").alias("position"))
-            .orderBy("position", F.col("row.doc_id")).select("row.*"))
+            .orderBy("position", F.col("row.doc_id")).select("row.*", *["position"] * keep_position))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scanledger.llm import bpe, class_lm, exact_dedup, licences, near_dedup
 from scanledger.llm.licence_texts import MIT, TEMPLATES
 from scanledger.session import fresh_folder
@@ -43,6 +44,14 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(odd):
     assert Counter((r.doc_id, bytes(r.decoded).decode()) for r in decoded) == Counter((i, t or "") for i, t in texts_of(odd))
 
 
+def test_encoded_documents_keep_their_ids_and_training_order(spark, documents):
+    docs = documents([(i, f"text number {i} of some", "ab"[i % 2]) for i in range(40)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    got = corpus_pipeline.encode(spark, spark.createDataFrame(mixed), "").orderBy("position", "doc_id").collect()
+    assert [r.doc_id for r in got] == [r.doc_id for r in mixed] and len(got) > len({r.doc_id for r in got})
+    assert all(len(r.ids) == 4 * r.n_tokens and hashlib.sha256(r.ids).hexdigest() == r.ids_sha256 for r in got)
+
+
 def test_exact_dedup_keeps_one_row_of_each_text_and_remembers_it(spark, odd, documents):
     index = exact_dedup.DigestIndex(spark, fresh_folder(spark, "t-digests"), buckets=4)
     index.add(odd, "first")
