@@ -85,9 +85,9 @@ def compact_store(spark: SparkSession, source: str) -> DataFrame:
 
 
 def prune_old_scans(spark: SparkSession, source: str, keep: int = 3) -> DataFrame:
-    """Keep each host's newest ``keep`` scans of ``source`` in a pruned store; the plan per history row."""
-    loaded = _work_store(spark, source, "prune-input", store.SCAN_TABLES + ["fs_scan_history"])
-    return store.prune_old_scans(spark, loaded, fresh_folder(spark, "pruned"), keep)
+    """Load ``source`` into a store and keep only each host's newest ``keep`` scans there; the plan per history row."""
+    out = _work_store(spark, source, "prune", store.SCAN_TABLES + ["fs_scan_history"])
+    return store.prune_old_scans(spark, out, keep)
 
 
 def upsert_host_accounts(spark: SparkSession, source: str) -> DataFrame:

@@ -127,8 +127,13 @@ IMAGE_ENTRIES = _struct(
     ("checksum", StringType()),
 )
 
-# Errors met while listing or hashing a tree: the path, the stage and the message.
-SCAN_ERRORS = _struct(("name", StringType()), ("stage", StringType()), ("message", StringType()))
+# Errors met while listing or hashing the files of a scan: the path, the stage and the message.
+SCAN_ERRORS = _struct(("hostname", StringType()), ("scan_uuid", StringType()), ("name", StringType()), ("stage", StringType()),
+                      ("message", StringType()))
+
+# Lines of a scan's listings that could not be loaded.
+LISTING_REJECTS = _struct(("hostname", StringType()), ("scan_uuid", StringType()), ("source_file", StringType()), ("line_no", LongType()),
+                          ("line", StringType()), ("reason", StringType()))
 
 TABLES: dict[str, StructType] = {
     "fs_index": FS_INDEX,
@@ -143,6 +148,8 @@ TABLES: dict[str, StructType] = {
     "run_log_lines": RUN_LOG_LINES,
     "scan_mounts": SCAN_MOUNTS,
     "image_entries": IMAGE_ENTRIES,
+    "scan_errors": SCAN_ERRORS,
+    "listing_rejects": LISTING_REJECTS,
 }
 
 INDEX_COLUMNS = FS_INDEX.fieldNames()

@@ -1,22 +1,24 @@
 """The store: a folder holding the tables as Parquet.
 
-``fs_index`` and ``fs_checksum`` are partitioned by ``hostname`` and
-``scan_uuid``, so a scan is a set of partitions: readers of one scan prune to
-it, and a rewrite of one scan replaces only its partitions (dynamic partition
-overwrite), which makes every write safe to retry.  ``fs_scan_history`` is a
-flat table and the commit marker: a scan becomes visible to
-:func:`scanledger.operators.entries.committed` only once its history row is
-written, which always happens last.
+``fs_index`` and ``fs_checksum`` are partitioned by ``hostname`` and ``scan_uuid``, so readers of one
+scan prune to it.  Every write adds new folders and makes them current by one commit (see
+:mod:`scanledger.commits`); until then the store is as before, and a rerun starts afresh.  The history
+is the marker of complete scans: :func:`scanledger.operators.entries.committed` shows a scan only once
+it is registered, which always happens after its rows are written.
 """
 
 from __future__ import annotations
 
+import functools
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger import schemas
+from scanledger.commits import BY_SCAN, LOG_SCHEMA, commit, current
+from scanledger.files import children
 from scanledger.sources.tables import exists, read_table
 
 PARTITIONS = ["hostname", "scan_uuid"]
@@ -29,22 +31,48 @@ def table_dir(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
 
 
-def write_scans(df: DataFrame, store: str, table: str) -> None:
-    """Write rows of whole scans, replacing only the partitions of the scans present.
+def write_generation(df: DataFrame, store: str, table: str, scans: DataFrame | None = None) -> DataFrame:
+    """Write rows as a new generation of a table; the log rows that would make it current.
 
-    Rows are dealt out by scan, but Spark splits a large scan over several tasks and files; each
-    file is sorted by name.
+    Rows of scan tables are dealt out by scan, but Spark splits a large scan over several tasks and
+    files; each file is sorted by name.  ``scans`` (``scan_uuid``) names scans to replace even if
+    they have no rows any more.
     """
-    cols = schemas.TABLES[table].fieldNames()
-    (
-        df.select(*cols)
-        .hint("rebalance", *PARTITIONS)
-        .sortWithinPartitions(*PARTITIONS, "name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(table_dir(store, table))
-    )
+    spark, generation, folder = df.sparkSession, uuid.uuid4().hex, table_dir(store, table)
+    if exists(spark, f"{folder}.parquet") or any(not name.startswith("generation=") for name in children(spark, folder)):
+        raise ValueError(f"{store} holds {table} in a form that can only be read; load it into a new folder with import_tables")
+    path = f"{folder}/generation={generation}"
+    rows = df.select(*schemas.TABLES[table].fieldNames())
+    if table not in BY_SCAN:
+        rows.write.parquet(path)
+        part = generation if table == "fs_scan_history" else ""
+        return spark.createDataFrame([(table, part, generation)], LOG_SCHEMA)
+    order = [c for c in ("name", "line_no") if c in rows.columns]
+    rows.hint("rebalance", *PARTITIONS).sortWithinPartitions(*PARTITIONS, *order).write.partitionBy(*PARTITIONS).parquet(path)
+    written = spark.createDataFrame([], "scan_uuid string")
+    if any(name.startswith("hostname=") for name in children(spark, path)):
+        written = spark.read.schema("hostname string, scan_uuid string").parquet(path).select("scan_uuid").distinct()
+    changes = written.withColumn("generation", F.lit(generation))
+    if scans is not None:
+        gone = scans.select("scan_uuid").distinct().join(written, "scan_uuid", "left_anti")
+        changes = changes.unionByName(gone.withColumn("generation", F.lit(None).cast("string")))
+    return changes.select(F.lit(table).alias("table_name"), F.col("scan_uuid").alias("part"), "generation")
+
+
+def write_tables(store: str, tables: dict[str, DataFrame], scans: DataFrame | None = None) -> None:
+    """Write rows of several tables and make them current together.
+
+    In tables kept by scan they replace the scans present and those named by ``scans``, in the history
+    they are added, and other tables they replace.
+    """
+    changes = [write_generation(df, store, table, scans) for table, df in tables.items()]
+    every = functools.reduce(DataFrame.unionByName, changes)
+    commit(every.sparkSession, store, lambda last: every)
+
+
+def write_scans(df: DataFrame, store: str, table: str) -> None:
+    """Write rows of whole scans, replacing only the scans present."""
+    write_tables(store, {table: df})
 
 
 def read_store_table(spark: SparkSession, store: str, table: str) -> DataFrame:
@@ -56,12 +84,7 @@ def read_store_table(spark: SparkSession, store: str, table: str) -> DataFrame:
 
 def import_tables(spark: SparkSession, source: str, store: str, tables: Sequence[str] | None = None) -> None:
     """Load flat exports of the tables (``<source>/<table>.parquet``) into a store folder."""
-    for table in tables or SCAN_TABLES + FLAT_TABLES:
-        df = read_table(spark, source, table)
-        if table in SCAN_TABLES:
-            write_scans(df, store, table)
-        else:
-            df.write.mode("overwrite").parquet(table_dir(store, table))
+    write_tables(store, {table: read_table(spark, source, table) for table in tables or SCAN_TABLES + FLAT_TABLES})
 
 
 def duplicate_path_scans(index: DataFrame, checksums: DataFrame) -> DataFrame:
@@ -77,8 +100,8 @@ def store_snapshot(spark: SparkSession, store: str, index: DataFrame, checksums:
 
     Returns one row per scan: ``hostname``, ``scan_uuid``, ``index_rows``,
     ``checksum_rows`` and ``status`` (``stored`` or ``refused``).  Writing a
-    scan again replaces its partitions, so a retry changes nothing; scans not
-    in the input are left alone.
+    scan again replaces it, so a retry changes nothing; scans not in the input
+    are left alone.
     """
     refused = duplicate_path_scans(index, checksums).withColumn("refused", F.lit(True))
     ix = index.groupBy("scan_uuid").agg(F.count("*").alias("index_rows"), F.min("hostname").alias("h1"))
@@ -96,56 +119,53 @@ def store_snapshot(spark: SparkSession, store: str, index: DataFrame, checksums:
     )
     report = report.checkpoint()
     ok = report.where("status = 'stored'").select("scan_uuid")
-    write_scans(index.join(ok, "scan_uuid", "left_semi"), store, "fs_index")
-    write_scans(checksums.join(ok, "scan_uuid", "left_semi"), store, "fs_checksum")
+    write_tables(store, {"fs_index": index.join(ok, "scan_uuid", "left_semi"),
+                         "fs_checksum": checksums.join(ok, "scan_uuid", "left_semi")})
     return report
 
 
 def register_scans(spark: SparkSession, store: str, scans: DataFrame) -> DataFrame:
     """Append history rows for scans not yet registered, with the next ids in start-time order.
 
-    ``scans`` holds ``scan_uuid``, ``hostname``, ``scan_time_start``,
-    ``scan_time_finish`` and ``version``.  Ids assume one writer per store.
+    ``scans`` holds ``scan_uuid``, ``hostname``, ``scan_time_start``, ``scan_time_finish`` and
+    ``version``.  If another writer commits first, ids are given again, so no id is given twice.
     Returns the rows added; a rerun adds nothing.
     """
-    history = read_store_table(spark, store, "fs_scan_history")
-    fresh = scans.dropDuplicates(["scan_uuid"]).join(history.select("scan_uuid"), "scan_uuid", "left_anti")
-    top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
     # New registrations are few (one per scan), so one ordered window over them is cheap.
     order = Window.orderBy("scan_time_start", "scan_uuid")
-    rows = fresh.crossJoin(top).select(
-        (F.col("top") + F.row_number().over(order)).cast("bigint").alias("id"),
-        "scan_uuid", "scan_time_start", "scan_time_finish", "version", "hostname",
-    ).checkpoint()
-    rows.write.mode("append").parquet(table_dir(store, "fs_scan_history"))
-    return rows
+    offered, added = scans.dropDuplicates(["scan_uuid"]).checkpoint(), []
+
+    def prepare(last: int) -> DataFrame:
+        history = read_store_table(spark, store, "fs_scan_history")
+        top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+        rows = offered.join(history.select("scan_uuid"), "scan_uuid", "left_anti").crossJoin(top).select(
+            (F.col("top") + F.row_number().over(order)).cast("bigint").alias("id"),
+            "scan_uuid", "scan_time_start", "scan_time_finish", "version", "hostname",
+        ).checkpoint()
+        added.append(rows)
+        return write_generation(rows, store, "fs_scan_history")
+
+    commit(spark, store, prepare)
+    return added[-1]
 
 
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
-    """Rewrite every scan's partitions with exact repeated rows removed.
+    """Rewrite the scans that hold exact repeated rows, without them.
 
-    The distinct rows are first written to a staging folder of this run;
-    then each scan's partitions are replaced from it by dynamic partition
-    overwrite, which swaps a partition only once its new files are complete.
-    Returns per scan the row counts before and after; a rerun changes nothing.
+    Both tables change by one commit, after all new files are complete.  Returns per scan the row
+    counts before and after; a rerun changes nothing.
     """
-    from scanledger.session import fresh_folder
-
-    index = read_store_table(spark, store, "fs_index")
-    checksums = read_store_table(spark, store, "fs_checksum")
-    counts = []
-    for table, df, tag in (("fs_index", index, "index"), ("fs_checksum", checksums, "checksum")):
-        counts.append(df.groupBy("scan_uuid").agg(
-            F.min("hostname").alias(f"{tag}_host"), F.count("*").alias(f"{tag}_before")))
-    before = counts[0].join(counts[1], "scan_uuid", "full").checkpoint()
-    staging = fresh_folder(spark, "compact")
-    write_scans(index.distinct(), staging, "fs_index")
-    write_scans(checksums.distinct(), staging, "fs_checksum")
-    write_scans(read_table(spark, staging, "fs_index"), store, "fs_index")
-    write_scans(read_table(spark, staging, "fs_checksum"), store, "fs_checksum")
-    after_i = read_table(spark, store, "fs_index").groupBy("scan_uuid").agg(F.count("*").alias("index_after"))
-    after_c = read_table(spark, store, "fs_checksum").groupBy("scan_uuid").agg(F.count("*").alias("checksum_after"))
-    return before.join(after_i, "scan_uuid", "left").join(after_c, "scan_uuid", "left").select(
+    counted, rewritten = [], {}
+    for table, tag in (("fs_index", "index"), ("fs_checksum", "checksum")):
+        rows = read_store_table(spark, store, table)
+        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        counts = copies.groupBy("scan_uuid").agg(
+            F.min("hostname").alias(f"{tag}_host"), F.sum("copies").alias(f"{tag}_before"), F.count("*").alias(f"{tag}_after")).checkpoint()
+        repeated = counts.where(F.col(f"{tag}_after") < F.col(f"{tag}_before")).select("scan_uuid")
+        rewritten[table] = rows.join(repeated, "scan_uuid", "left_semi").distinct()
+        counted.append(counts)
+    write_tables(store, rewritten)
+    return counted[0].join(counted[1], "scan_uuid", "full").select(
         "scan_uuid",
         F.least("index_host", "checksum_host").alias("hostname"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
@@ -162,41 +182,43 @@ def prune_plan(history: DataFrame, keep: int = 3) -> DataFrame:
     )
 
 
-def prune_old_scans(spark: SparkSession, store: str, out: str, keep: int = 3) -> DataFrame:
-    """Write a pruned store to ``out``: each host's ``keep`` newest scans, and unregistered scans.
+def prune_old_scans(spark: SparkSession, store: str, keep: int = 3) -> DataFrame:
+    """Drop all but each host's ``keep`` newest scans from the store; scans without a history row stay.
 
-    Entry and checksum partitions of dropped scans are not copied; the
-    history, written last, keeps only the kept rows.  Rerunning after a stop
-    rewrites the same partitions and finishes the job.  Returns the plan.
+    Entries, checksums and history rows go by one commit.  Files are left to an administrator, who
+    finds them by :func:`scanledger.commits.superseded`.  Returns the plan.
     """
-    history = read_store_table(spark, store, "fs_scan_history")
-    plan = prune_plan(history, keep).checkpoint()
-    dropped = plan.where("action = 'drop'").select("scan_uuid")
-    for table in SCAN_TABLES:
-        rows = read_store_table(spark, store, table).join(dropped, "scan_uuid", "left_anti")
-        write_scans(rows, out, table)
-    kept = history.join(plan.where("action = 'keep'").select("id"), "id", "left_semi")
-    kept.write.mode("overwrite").parquet(table_dir(out, "fs_scan_history"))
-    return plan
+    plans = []
+
+    def prepare(last: int) -> DataFrame:
+        history = read_store_table(spark, store, "fs_scan_history")
+        plans.append(prune_plan(history, keep).checkpoint())
+        dropped = plans[-1].where("action = 'drop'").select(F.col("scan_uuid").alias("part")).distinct()
+        used = current(spark, store, last)
+        gone = used.where(F.col("table_name").isin(SCAN_TABLES)).join(dropped, "part", "left_semi").unionByName(
+            used.where("table_name = 'fs_scan_history'"))
+        kept = history.join(plans[-1].where("action = 'keep'").select("id"), "id", "left_semi")
+        return gone.withColumn("generation", F.lit(None).cast("string")).unionByName(write_generation(kept, store, "fs_scan_history"))
+
+    commit(spark, store, prepare)
+    return plans[-1]
 
 
 def upsert_host_accounts(spark: SparkSession, store: str, incoming: DataFrame) -> DataFrame:
     """Merge account rows into the store's account table: per (host, kind, id) the highest account_id wins.
 
-    Names are kept exactly.  The merged table replaces the stored one after
-    its rows are checkpointed, so merging the same input again changes nothing.
+    Names are kept exactly.  The merged table takes the place of the stored one by one commit, so a
+    stop loses nothing and merging the same input again changes nothing.
     """
-    current = read_store_table(spark, store, "host_accounts")
-    both = current.unionByName(incoming.select(*current.columns))
     win = F.max_by(F.struct("account_name", "account_id"), "account_id")
-    merged = both.groupBy("hostname", "kind", "numeric_id").agg(win.alias("w")).select(
-        F.col("w.account_id").alias("account_id"), "hostname", "kind", "numeric_id",
-        F.col("w.account_name").alias("account_name"),
-    ).checkpoint()
-    merged.write.mode("overwrite").parquet(table_dir(store, "host_accounts"))
-    return read_table(spark, store, "host_accounts").select(
-        "hostname", "kind", "numeric_id", "account_name", "account_id"
-    )
+
+    def prepare(last: int) -> DataFrame:
+        held = read_store_table(spark, store, "host_accounts")
+        merged = held.unionByName(incoming.select(*held.columns)).groupBy("hostname", "kind", "numeric_id").agg(win.alias("w"))
+        return write_generation(merged.select("hostname", "kind", "numeric_id", "w.*"), store, "host_accounts")
+
+    commit(spark, store, prepare)
+    return read_table(spark, store, "host_accounts").select("hostname", "kind", "numeric_id", "account_name", "account_id")
 
 
 def publish_views(spark: SparkSession, store: str, scan_uuid: str | None = None) -> list[str]:

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from scanledger import schemas
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the Hadoop file system that its scheme names."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+from scanledger import commits, schemas
+from scanledger.files import exists
 
 
 def table_path(spark: SparkSession, store: str, table: str) -> str:
@@ -22,13 +19,20 @@ def table_path(spark: SparkSession, store: str, table: str) -> str:
 def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """All rows of one table of a store, with its declared schema.
 
-    A partitioned table (``hostname=…/scan_uuid=…``) and a flat Parquet file
-    read the same; partition values keep their string type because the schema
-    is given, so a host called ``007`` is not read back as the integer 7.
+    A flat Parquet file, a plain table folder and a table kept by commits (see
+    :mod:`scanledger.commits`) read the same.  Partition values keep their string type because the
+    schema is given, so a host called ``007`` is not read back as the integer 7.
     """
-    schema = schemas.TABLES[table]
-    df = spark.read.schema(schema).parquet(table_path(spark, store, table))
-    return df.select(*schema.fieldNames())
+    schema, path = schemas.TABLES[table], table_path(spark, store, table)
+    last = 0 if path.endswith(".parquet") else commits.last_commit(spark, store)
+    if last == 0:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(StructType([*schema, StructField("generation", StringType())])).parquet(path)
+    used = commits.current(spark, store, last).where(F.col("table_name") == table)
+    if table in commits.BY_SCAN:
+        used = used.select("generation", F.col("part").alias("scan_uuid"))
+        return rows.join(used, ["generation", "scan_uuid"], "left_semi").select(*schema.fieldNames())
+    return rows.join(used, "generation", "left_semi").select(*schema.fieldNames())
 
 
 class Tables:

@@ -81,3 +81,48 @@ def test_exclusions_drop_only_what_they_match(spark, tmp_path):
     assert sorted(r["name"].removeprefix(root) for r in entries.collect()) == [
         "", "/dev", "/srv", "/srv/keep", "/srv/x/f", "/swap/in", "/swap/in/f"]
     assert [(r["name"], r["stage"]) for r in errors.collect()] == [(f"{root}/bad\\xff", "name")]
+
+
+def test_odd_names_and_link_targets_do_not_stop_a_scan(spark, tmp_path):
+    # Made-up names: bytes that aren't UTF-8, tabs and newlines.
+    root = os.fsencode(tmp_path / "tree")
+    os.makedirs(root + b"/sub\ttab")
+    os.symlink(b"gone\xff\tx", root + b"/link")
+    os.symlink(b"/caf\xe9", root + b"/sub\ttab/li\nnk")
+    for name in (b"/a\tb\xff", b"/sub\ttab/bad\xfe", b"/fine"):
+        open(root + name, "w").close()
+    shown = os.fsdecode(root)
+    entries, errors = tree.scan_metadata(spark, [shown])
+    assert {r.name.removeprefix(shown): r.symlink_target for r in entries.collect()} == {
+        "": "", "/sub\ttab": "", "/link": "gone\\xff\tx", "/sub\ttab/li\nnk": "/caf\\xe9", "/fine": ""}
+    assert sorted(tuple(r) for r in errors.collect()) == [
+        (f"{shown}/a\tb\\xff", "name", "not valid UTF-8"), (f"{shown}/sub\ttab/bad\\xfe", "name", "not valid UTF-8")]
+
+
+def test_rounds_follow_the_number_of_entries_not_the_depth(spark, tmp_path, monkeypatch):
+    deep = str(tmp_path / "deep") + "/d" * 40
+    os.makedirs(deep)
+    for i in range(30):
+        os.makedirs(f"{tmp_path}/deep/wide{i}/x")
+    folders = []
+    monkeypatch.setattr(tree, "fresh_folder", lambda spark, purpose: folders.append(f"{tmp_path}/{purpose}{len(folders)}") or folders[-1])
+
+    def walk(**limits):
+        names = sorted(r.name for r in tree.scan_metadata(spark, [f"{tmp_path}/deep"], **limits)[0].collect())
+        return names, len([name for name in os.listdir(folders[-1]) if name.startswith("round=")])
+
+    names, rounds = walk()
+    assert rounds == 2 and len(names) == 1 + 40 + 60 and names[1] == f"{tmp_path}/deep/d"
+    assert walk(entries_per_task=10)[0] == names
+    assert walk(entries_per_task=10)[1] < 10
+
+
+def test_no_task_hashes_more_than_its_share_and_one_file(spark):
+    sizes = [10_000_000 if i == 7 else (i * 7919) % 100_000 for i in range(3000)]
+    files = spark.createDataFrame([(f"/f{i}", size) for i, size in enumerate(sizes)] + [("/unknown", None)], "name string, size_bytes long")
+    dealt = tree.dealt_by_size(files, 8).withColumn("task", F.spark_partition_id()).join(files, "name")
+    cost = F.sum(F.coalesce("size_bytes", F.lit(0)) + tree.OPENING_BYTES)
+    rows = dealt.groupBy("task").agg(cost.alias("cost"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in rows) == 3001 and len(rows) == 8
+    assert max(r.cost for r in rows) <= sum(r.cost for r in rows) / 8 + 10_000_000 + tree.OPENING_BYTES
+    assert sorted(r.cost for r in rows)[-2] <= sum(r.cost for r in rows) / 8 + 100_000 + tree.OPENING_BYTES
