@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scanledger.operators import history, versions
 from scanledger.plans import reports
 from scanledger.session import fresh_folder
-from scanledger.sinks import ingest, store
+from scanledger.sinks import ingest, restore, store, views
 from scanledger.sources import listings, run_logs
 from scanledger.sources.tables import Tables, read_table
 
@@ -110,12 +110,38 @@ def export_listings(spark: SparkSession, source: str) -> DataFrame:
 def publish_views(spark: SparkSession, source: str) -> DataFrame:
     """Publish the tables and views of ``source`` to SQL; returns the newest scan's report view."""
     out = _work_store(spark, source, "views", store.SCAN_TABLES + ["fs_scan_history"])
-    store.publish_views(spark, out)
+    views.publish_views(spark, out)
     return spark.table("fs_full_report_last").select(
         "hostname", "scan_uuid", "name", "type", "checksum_scan_uuid", "checksum"
     ).withColumn("view", F.lit("fs_full_report_last"))
 
 
+def publish_stored_views(spark: SparkSession, source: str) -> DataFrame:
+    """Save the tables and views of ``source`` in a store; each relation as another session sees it.
+
+    Returns ``name``, ``column_names`` and ``rows``.
+    """
+    out = _work_store(spark, source, "stored-views", store.SCAN_TABLES + ["fs_scan_history"])
+    views.save_views(spark, out)
+    reader, seen = spark.newSession(), []
+    for name in views.open_views(reader, out):
+        columns = ",".join(reader.table(name).columns)
+        seen.append((name, columns, reader.sql(f"SELECT count(*) FROM {name}").first()[0]))
+    return spark.createDataFrame(seen, "name string, column_names string, rows long")
+
+
+def restore_from_listings(spark: SparkSession, source: str) -> DataFrame:
+    """Export every scan of ``source`` as text, fill a new store from the files alone and compare the two.
+
+    Returns one row per scan with the rows restored and lost.
+    """
+    t, exported, out = Tables(spark, source), fresh_folder(spark, "export"), fresh_folder(spark, "restored")
+    tables = (t.fs_index, t.fs_checksum, t.fs_scan_history)
+    ingest.export_listings(spark, *tables, exported)
+    restore.restore_from_listings(spark, out, exported)
+    return restore.restoration_report(spark, out, *tables)
+
+
 def _with_rejects(spark: SparkSession, parsed: tuple[DataFrame, DataFrame], table: str) -> DataFrame:
     """Write accepted rows as ``table`` and the other lines as ``<table>_rejects``; the rows written."""
     out, (rows, rejects) = fresh_folder(spark, table), parsed

@@ -135,6 +135,9 @@ SCAN_ERRORS = _struct(("hostname", StringType()), ("scan_uuid", StringType()), (
 LISTING_REJECTS = _struct(("hostname", StringType()), ("scan_uuid", StringType()), ("source_file", StringType()), ("line_no", LongType()),
                           ("line", StringType()), ("reason", StringType()))
 
+# The scans that a store's saved views are about.
+SAVED_VIEWS = _struct(("scan_uuid", StringType()), ("previous_scan_uuid", StringType()))
+
 TABLES: dict[str, StructType] = {
     "fs_index": FS_INDEX,
     "fs_checksum": FS_CHECKSUM,
@@ -150,6 +153,7 @@ TABLES: dict[str, StructType] = {
     "image_entries": IMAGE_ENTRIES,
     "scan_errors": SCAN_ERRORS,
     "listing_rejects": LISTING_REJECTS,
+    "saved_views": SAVED_VIEWS,
 }
 
 INDEX_COLUMNS = FS_INDEX.fieldNames()

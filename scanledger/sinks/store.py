@@ -219,31 +219,3 @@ def upsert_host_accounts(spark: SparkSession, store: str, incoming: DataFrame) -
 
     commit(spark, store, prepare)
     return read_table(spark, store, "host_accounts").select("hostname", "kind", "numeric_id", "account_name", "account_id")
-
-
-def publish_views(spark: SparkSession, store: str, scan_uuid: str | None = None) -> list[str]:
-    """Register the three tables and five views as temp views bound to the newest (or given) scan.
-
-    Views: ``fs_index_last``, ``fs_checksum_last``, ``fs_full_report_last``,
-    ``fs_scan_history_extended`` and ``fs_checksum_diff_last``.
-    """
-    from scanledger.operators import diffs, entries, history, lookups
-
-    ix = read_store_table(spark, store, "fs_index")
-    cs = read_store_table(spark, store, "fs_checksum")
-    h = read_store_table(spark, store, "fs_scan_history")
-    pair = history.newest_pair(h) if scan_uuid is None else history.previous_scan(h).where(
-        F.col("scan_uuid") == scan_uuid).select("scan_uuid", "previous_scan_uuid")
-    views = {
-        "fs_index": entries.committed(ix, h),
-        "fs_checksum": entries.committed(cs, h),
-        "fs_scan_history": h,
-        "fs_index_last": entries.index_last(ix, h, scan_uuid),
-        "fs_checksum_last": entries.checksum_last(cs, h, scan_uuid),
-        "fs_full_report_last": lookups.full_report(entries.index_last(ix, h, scan_uuid), cs),
-        "fs_scan_history_extended": history.scan_durations(h),
-        "fs_checksum_diff_last": diffs.changed_names(entries.of_pair(cs, pair), pair, []),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)

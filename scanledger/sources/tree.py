@@ -262,7 +262,8 @@ def run_scan(spark: SparkSession, roots: Sequence[str], store: str, hostname: st
 
     from scanledger.operators.entries import regular_files, stamp_scan
     from scanledger.sinks import ingest
-    from scanledger.sinks.store import publish_views, read_store_table, register_scans, write_tables
+    from scanledger.sinks.store import read_store_table, register_scans, write_tables
+    from scanledger.sinks.views import publish_views
 
     scan_uuid = str(uuid.uuid4())
     start = dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
