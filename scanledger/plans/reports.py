@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.operators import clusters, diffs, entries, forecast, history, incidents, inventory, lookups, sketches, trees
+from scanledger.operators import (clusters, diffs, entries, forecast, history, incidents, inventory, links, lookups, sketches,
+                                  trees)
 from scanledger.plans.params import enabled_rules
 from scanledger.session import checkpointed
 from scanledger.sources import run_logs
@@ -354,6 +355,12 @@ def dangling_symlinks(spark: SparkSession, store: str) -> DataFrame:
     return inventory.dangling_symlinks(Tables(spark, store).fs_index)
 
 
+def symlink_chains_across_dirs(spark: SparkSession, store: str) -> DataFrame:
+    """Where every link of the scans and system images really leads, also through linked directories."""
+    t, columns = Tables(spark, store), ["hostname", "scan_uuid", "name", "type", "parent_directory", "symlink_target"]
+    return links.final_targets(t.fs_index.select(*columns).unionByName(t.image_entries.select(*columns)))
+
+
 def symlink_chains(spark: SparkSession, store: str) -> DataFrame:
     """Every link followed through further links to its final target."""
     from scanledger.session import checkpoint_root

@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from scanledger.operators import links
 from scanledger.plans import reports
 
 
@@ -93,3 +94,56 @@ def test_host_content_clusters(spark, store):
     expect = sorted((x, c, sizes[c]) for x, c in comp.items())
     got = sorted((r.hostname, r.cluster, r.size) for r in reports.host_content_clusters(spark, store).collect())
     assert got == expect
+
+
+def final_target(links, name, met=()):
+    """The final path and number of links of one link of a scan, or None for a circle."""
+    if name in met:
+        return None
+    parent, target = links[name]
+    path, count = [], 1
+    for part in (target if target.startswith("/") else f"{parent}/{target}").split("/"):
+        if part == "..":
+            path = path[:-1]
+        elif part not in ("", "."):
+            path = [*path, part]
+        if "/" + "/".join(path) in links:
+            further = final_target(links, "/" + "/".join(path), (*met, name))
+            if further is None:
+                return None
+            path, count = [p for p in further[0].split("/") if p], count + further[1]
+    return "/" + "/".join(path), count
+
+
+def expected_targets(entries):
+    names, links = {}, {}
+    for scan, name, kind, parent, target in sorted(entries, key=lambda r: (r[4], r[3]), reverse=True):
+        names.setdefault(scan, set()).add(name)
+        if kind == "l":
+            links.setdefault(scan, {})[name] = (parent, target)
+    out = set()
+    for scan, own in links.items():
+        for name in own:
+            found = final_target(own, name)
+            out.add((scan, name, *found, "ok" if found[0] in names[scan] else "dangling") if found else (scan, name, None, None, "loop"))
+    return out
+
+
+COLUMNS = ["scan_uuid", "name", "type", "parent_directory", "symlink_target"]
+
+
+def test_links_through_linked_directories(spark, store):
+    entries = [tuple(r) for table in ("fs_index", "image_entries")
+               for r in pd.read_parquet(f"{store}/{table}.parquet", columns=COLUMNS).itertuples(index=False)]
+    got = [tuple(r)[1:] for r in reports.symlink_chains_across_dirs(spark, store).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected_targets(entries)
+
+
+def test_long_chains_and_circles(spark):
+    # Made-up links: a chain of 300, circles entered from outside, paths that climb out of linked directories.
+    rows = [(f"/c{i}", f"c{i + 1}") for i in range(300)] + [("/a", "b/x"), ("/b", "a"), ("/in", "/b/../c1"), ("/self", "self"), ("/dot", "."),
+                                                              ("/usr/lib", "../real/./lib"), ("/lib", "usr/lib"), ("/up", "lib/../x//y"), ("/root", "/../..")]
+    rows += [(f"/d{i}/l", f"../d{i + 1}/l/l") for i in range(12)] + [("/d12/l", "/end"), ("/end/l", "/end")]
+    entries = [("s", name, "l", name.rpartition("/")[0], target) for name, target in rows] + [("s", "/c300", "f", "", ""), ("s", "/real/lib", "d", "/real", "")]
+    df = spark.createDataFrame([("h", *row) for row in entries], ["hostname", *COLUMNS])
+    assert {tuple(r)[1:] for r in links.final_targets(df).collect()} == expected_targets(entries)
