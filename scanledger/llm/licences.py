@@ -5,11 +5,12 @@ consecutive sentences and lines, so a one-line notice, a hard-wrapped licence fi
 several paragraphs inside a longer text are all found.  Passages are
 normalised to lower-case words of letters and digits.  Two bigram sets of sizes a and b can reach
 a Dice coefficient d only if ``min(a, b) >= d / (2 - d) * max(a, b)``; templates outside these
-bounds are never compared, and passages with too few or too many words for any template are dropped
-before their bigrams are made.
+bounds are never compared, and passages with too few words or too many distinct ones for any template
+are dropped before their bigrams are made.
 
 Runs are only made of texts that hold enough of a template's bigrams for any of their passages to match.
-Before that, a text's words rule most templates out: a bigram needs both its words.
+Before that, a text's words rule most templates out: a bigram needs both its words.  A run holds up to
+half as many words again as the template has bigrams.
 """
 
 from __future__ import annotations
@@ -97,7 +98,30 @@ def _runs(docs: DataFrame, shares: list[tuple[str, list[str]]], similarity: floa
             lambda own: F.struct((-2.0 * F.size(F.array_intersect(template["bigrams"], own)) / (count + F.size(own))).alias("less"),
                                  template["name"].alias("name"), first.alias("first"), last.alias("last"))), 1))
 
-    runs = F.flatten(F.transform("held", lambda t: F.flatten(F.transform("full", lambda i, at: F.filter(runs_of(t, i, at), lambda r: r["less"] <= -similarity)))))
+    # Runs begin where a unit has some of the template's bigrams (without it they'd be no worse) and enough follow.
+    texts = _once(texts, "flat", F.flatten("words"))
+    starts = F.transform("full", lambda i, at: F.struct(i.alias("unit"), at.alias("at"), _bigrams(
+        F.slice("flat", F.get("before", i) + 1, F.size(F.get("words", i)) + 1)).alias("own")))
+    texts = _once(texts, "starts", starts).drop("flat")
+
+    def matching(template: Column) -> Column:
+        count = F.size(template["bigrams"])
+
+        def within(hits: Column, start: Column) -> Column:
+            """How many of the template's bigrams the units hold that a run from here can reach."""
+            most = F.floor(count / reach).cast("int") + 1
+            reached = F.zip_with(F.slice("starts", start["at"] + 1, most), F.slice(hits, start["at"] + 1, most), lambda s, n: F.when(
+                F.get("before", s["unit"]) - F.get("before", start["unit"]) <= count / reach + 1, n).otherwise(0))
+            return F.aggregate(reached, F.lit(0), lambda total, n: total + n)
+
+        def promising(hits: Column) -> Column:
+            return F.filter("starts", lambda s: (F.get(hits, s["at"]) > 0) & (within(hits, s) >= reach * count - 1e-9))
+
+        hits = F.transform("starts", lambda s: F.size(F.array_intersect(s["own"], template["bigrams"])))
+        near = F.flatten(F.transform(F.array(hits), promising))
+        return F.flatten(F.transform(near, lambda s: F.filter(runs_of(template, s["unit"], s["at"]), lambda r: r["less"] <= -similarity)))
+
+    runs = F.flatten(F.transform("held", matching))
     texts = _once(texts, "runs", F.array_sort(runs), lambda r: F.size(r) > 0)
     none = F.filter("runs", lambda r: F.lit(False))
     best = F.aggregate("runs", none, lambda kept, r: F.when(
@@ -114,13 +138,14 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     """One row per passage that matches: ``doc_id, passage, licence, similarity``.
 
     ``docs`` has ``doc_id`` and ``text``.  A passage gets the most similar template; of equals, the
-    one whose name comes first.  Null texts and texts without two words match nothing.  A repeated
+    one whose name comes first.  Null texts and texts without two words match nothing, and an empty
+    table gives no rows.  A repeated
     row is scanned, and reported, each time.  A licence may be reported for a line and again for
     the paragraph or the run of sentences around it.
     """
     shares = [(name, template_bigrams(text)) for name, text in templates]
     reach = similarity / (2 - similarity)
-    low, high = min(len(b) for _, b in shares) * reach, max(len(b) for _, b in shares) / reach
+    low, high = min(len(b) for _, b in shares) * reach, max(len(b) for _, b in shares) / reach + 1e-9
     known = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, b)).alias("bigrams")) for name, b in shares])
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
     whole = F.when(F.col("text").rlike(r"\n[ \t\r]*\n"), F.array("text")).otherwise(F.array().cast("array<string>"))
@@ -128,11 +153,13 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
     # Each step explodes an array of one value or none: unlike a filter on a computed column, this
     # computes the value once.
-    fitting = F.filter(F.array(_words(F.col("passage"))), lambda w: (F.size(w) > F.greatest(F.lit(1.0), F.lit(low))) & (F.size(w) <= high + 1))
+    # Passages may repeat themselves; each distinct word but the first brings at least one more bigram.
+    fitting = F.filter(F.array(_words(F.col("passage"))), lambda w: (F.size(w) > F.greatest(F.lit(1.0), F.lit(low))) & (
+        (F.size(w) <= high + 1) | (F.size(F.array_distinct(w)) <= high + 1)))
     sets = (passages.select("doc_id", "passage", F.explode(fitting).alias("words"))
             .select("doc_id", "passage", F.explode(F.array(_bigrams(F.col("words")))).alias("bigrams")))
     own = F.size("bigrams")
-    compared = F.filter(known, lambda t: F.least(F.size(t["bigrams"]), own) >= reach * F.greatest(F.size(t["bigrams"]), own))
+    compared = F.filter(known, lambda t: F.least(F.size(t["bigrams"]), own) >= reach * F.greatest(F.size(t["bigrams"]), own) - 1e-9)
     scored = F.transform(compared, lambda t: F.struct(
         (-2.0 * F.size(F.array_intersect(t["bigrams"], F.col("bigrams"))) / (F.size(t["bigrams"]) + own)).alias("less"),
         t["name"].alias("name")))

@@ -2,28 +2,31 @@
 
 One classifier sees what the text is made of (bytes, transitions between kinds of bytes, repeated
 words), the other what a catalogue would know of the page (source, language, size, layout).  Both
-start from the labelled rows.  In each round each classifier labels the unlabelled rows it is surest
-of, and the other learns from them.  Last, labelled rows that neither has seen calibrate and
+start from the labelled rows.  In each round each classifier judges all other documents, and the other
+one learns from those it is sure of.  Last, labelled rows that neither has seen calibrate and
 weigh the two views, and every document is scored by their combination.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanledger.llm.common import bound_text_batches, read
+from scanledger.llm.common import bound_text_batches, read, staged
 from scanledger.llm.shingles import words
 
-#: Rows that the classifiers learn from, at most; all documents are scored.
+#: Labelled documents that the classifiers learn from, at most.
 LABELLED = 6000
-UNLABELLED = 6000
+#: Documents that one view teaches the other in each round, for each label and group of sources.
+EACH = 64
+SLOTS = 16
 ROUNDS = 4
+TEXT_SIZE, PAGE_SIZE = 256 + 64 + 2, 48 + 6
 
 _KINDS = np.full(256, 5, np.int64)  # other signs
 _KINDS[97:123], _KINDS[65:91], _KINDS[48:58], _KINDS[32], _KINDS[9:14], _KINDS[128:] = 0, 1, 2, 3, 4, 6
@@ -37,7 +40,7 @@ def text_view(text: str | None) -> np.ndarray:
     """
     raw, (own, _) = np.frombuffer((text or "").encode(), np.uint8), words(text)
     if raw.size == 0:
-        return np.zeros(256 + 64 + 2, np.float32)
+        return np.zeros(TEXT_SIZE, np.float32)
     kinds = _KINDS[raw]
     bytes_ = np.sqrt(np.bincount(raw, minlength=256) / (raw.size + 100))
     moves = np.sqrt(np.bincount(kinds[:-1] * 8 + kinds[1:], minlength=64) / (raw.size + 100))
@@ -79,56 +82,84 @@ class Logistic:
         return (x - self.mean) / self.spread @ self.weights[:-1] + self.weights[-1]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, sure: float = 0.95) -> tuple[list[Logistic], Logistic]:
-    """Train both views and their combination; ``labels`` are 1, 0 or -1 for unlabelled rows.
+def co_train(views: list[np.ndarray], labels: np.ndarray, pseudo: Callable[[list[Logistic]], pd.DataFrame],
+             rounds: int = ROUNDS) -> tuple[list[Logistic], Logistic]:
+    """Train both views on labelled rows and on what the other is sure of, and then their combination.
 
-    Every third labelled row is kept for the calibration.
+    ``pseudo`` gets the current classifiers and returns rows that they are sure of: ``teacher`` (the view
+    that is sure), ``quality`` and ``views``.  Every third labelled row is kept for the calibration.
     """
-    known = np.flatnonzero(labels >= 0)
-    kept = known[::3]
-    seen = [labels.copy(), labels.copy()]
-    for own in seen:
-        own[kept] = -1
-    for turn in range(rounds + 1):
-        models = [Logistic(view[own >= 0], own[own >= 0]) for view, own in zip(views, seen)]
-        if turn == rounds:
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            open_ = np.flatnonzero((labels < 0) & (seen[pupil] < 0))
-            p = _sigmoid(models[teacher].margin(views[teacher][open_]))
-            for sign, surest in ((1, np.argsort(-p, kind="stable")), (0, np.argsort(p, kind="stable"))):
-                most = max(1, int(len(open_) * np.mean(labels[known] == sign) / (2 * rounds)))
-                chosen = surest[:most]
-                seen[pupil][open_[chosen[np.abs(p[chosen] - (1 - sign)) >= sure]]] = sign
+    kept = np.arange(len(labels)) % 3 == 0
+    known = [(view[~kept], labels[~kept]) for view in views]
+    models = [Logistic(*own) for own in known]
+    for _ in range(rounds):
+        taught = pseudo(models)
+        for pupil, (x, y) in enumerate(known):
+            lessons = taught[taught["teacher"] != pupil]
+            more = _views(lessons["views"])[pupil]
+            models[pupil] = Logistic(np.concatenate([x, more]), np.concatenate([y, lessons["quality"].to_numpy(np.int64)]))
     margins = np.column_stack([m.margin(v[kept]) for m, v in zip(models, views)])
     return models, Logistic(np.clip(margins, -20, 20), labels[kept], ridge=0.1)
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> tuple[list[Logistic], Logistic]:
-    """Co-train on samples of both kinds of rows, chosen by a hash of their id.
+def _views(stored: Iterable[bytes]) -> list[np.ndarray]:
+    """The text views and the page views of stored rows."""
+    both = np.frombuffer(b"".join(stored), np.float32).reshape(-1, TEXT_SIZE + PAGE_SIZE).astype(float)
+    return [both[:, :TEXT_SIZE], both[:, TEXT_SIZE:]]
 
-    Without labels of both kinds every document with words is accepted.
-    """
-    bound_text_batches(docs.sparkSession)
-    order = F.xxhash64("doc_id")
-    known = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-             .orderBy(order, "doc_id").limit(labelled))
-    others = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(order, "doc_id").limit(unlabelled)
-    chosen = known.unionByName(others.withColumn("quality", F.lit(-1))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
 
-    def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        yield pd.DataFrame({"doc_id": b["doc_id"], "place": b["place"], "slot": [zlib.crc32((s or "").encode()) % SLOTS for s in b["source"]],
+                            "views": [np.concatenate([text_view(r[0]), page_view(*r)]).tobytes() for r in zip(b["text"], b["lang"], b["source"])]})
+
+
+def _sure_of(models: list[Logistic], sure: float, each: int):
+    """For each view, label and slot of sources, the first ``each`` rows of a task that the view is sure of."""
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"teacher": [], "quality": [], "slot": [], "place": [], "doc_id": []}, dtype=np.int64)
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "text_view": [text_view(t) for t in b["text"]],
-                                "page_view": [page_view(*r) for r in zip(b["text"], b["lang"], b["source"])]})
+            found = [best]
+            for teacher, (model, view) in enumerate(zip(models, _views(b["views"]))):
+                p = _sigmoid(model.margin(view))
+                for quality, own in ((1, p >= sure), (0, p <= 1 - sure)):
+                    found.append(b.loc[own, ["slot", "place", "doc_id"]].assign(teacher=teacher, quality=quality))
+            best = pd.concat(found).sort_values(["place", "doc_id"]).groupby(["teacher", "quality", "slot"]).head(each)
+        yield best[["teacher", "quality", "slot", "place", "doc_id"]]
+
+    return judge
 
-    rows = (docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
-            .mapInPandas(view, "doc_id long, quality int, text_view array<float>, page_view array<float>").toPandas())
+
+def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, each: int = EACH, sure: float = 0.95) -> tuple[list[Logistic], Logistic]:
+    """Co-train on at most ``labelled`` of the labelled documents and on what is learnt from all others.
+
+    In every round both classifiers judge every other document.  From those that one is sure of, the
+    other gets ``each`` for each label and each of ``SLOTS`` groups of sources, chosen by a hash of the
+    id.  Labels of documents that aren't there don't count.  Without labels of both kinds every
+    document with words is accepted.
+    """
+    bound_text_batches(docs.sparkSession)
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id").alias("place"), "text", "lang", "source")
+    seen = staged(rows.mapInPandas(_look, "doc_id long, place long, slot long, views binary"), "views")
+    given = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("long").alias("quality"))
+    first = staged(given.join(seen.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled), "labelled")
+    known = seen.join(F.broadcast(first), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "quality", "views").toPandas()
     # A fixed shuffle, so that labels which follow a pattern of ids are spread over fitting and calibration.
-    rows = rows.sort_values("doc_id", kind="stable").sample(frac=1, random_state=1)
-    y = rows["quality"].to_numpy(np.int64)
-    if len(set(y[y >= 0][::3])) < 2 or len(set(np.delete(y[y >= 0], np.s_[::3]))) < 2:
+    known = known.sort_values("doc_id").sample(frac=1, random_state=1)
+    y = known["quality"].to_numpy(np.int64)
+    if len(set(y[::3])) < 2 or len(set(np.delete(y, np.s_[::3]))) < 2:
         return [], None
-    return co_train([np.stack(rows["text_view"]).astype(float), np.stack(rows["page_view"]).astype(float)], y)
+    others = seen.join(F.broadcast(first), "doc_id", "left_anti")
+    turn = F.row_number().over(Window.partitionBy("teacher", "quality", "slot").orderBy("place", "doc_id"))
+
+    def pseudo(models: list[Logistic]) -> pd.DataFrame:
+        chosen = others.mapInPandas(_sure_of(models, sure, each), "teacher long, quality long, slot long, place long, doc_id long")
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= each).select("teacher", "quality", "doc_id")
+        return seen.join(F.broadcast(chosen), "doc_id").dropDuplicates(["teacher", "doc_id"]).select("teacher", "quality", "doc_id", "views").toPandas().sort_values(
+            ["teacher", "doc_id"])
+
+    return co_train(_views(known["views"]), y, pseudo)
 
 
 def quality_score(model: tuple[list[Logistic], Logistic], text: Column, lang: Column, source: Column) -> Column:

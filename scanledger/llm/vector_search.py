@@ -13,77 +13,86 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanledger.llm.common import read, staged
+from scanledger.llm.whole_vectors import MOST, WHOLE, matrix, paired_products, whole_numbers
 
-#: Larger components would overflow 64-bit scores; vectors that hold one take no part.
-LIMIT = 1 << 26
 QUERY_BLOCK = 1024
 CELL_BLOCK = 1 << 16
 
 
-def whole_numbers(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id, vector``: every component as ``floor(scale * x)``.
-
-    Vectors that are null or hold a null, a non-finite component or one beyond ``LIMIT`` are left out.
-    """
-    scaled = F.transform("embedding", lambda x: scale * x.cast("double"))
-    fits = F.coalesce(F.forall(scaled, lambda x: F.coalesce(F.abs(x) < LIMIT, F.lit(False))), F.lit(False))
-    return vectors.where(fits).select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-
-
 def _approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One byte per component: its value divided by the vector's cell width, a power of 2, rounded down."""
     for batch in batches:
         shifts, cells = [], []
         for vector in batch.column(1):
-            own = vector.values.to_numpy(zero_copy_only=False) if len(vector) else np.zeros(0, np.int64)
-            most = int(np.abs(own).max(initial=0))
-            shifts.append(max(0, most.bit_length() - 7))
-            cells.append((own >> shifts[-1]).clip(-128, 127).astype(np.int8).tobytes())
+            own = vector.values.to_numpy(zero_copy_only=False) if len(vector) else np.zeros(0)
+            shifts.append(max(0, int(np.frexp(np.abs(own).max(initial=0))[1]) - 7))
+            cells.append(np.floor(np.ldexp(own, -shifts[-1])).astype(np.int8).tobytes())
         yield pa.RecordBatch.from_pydict({"vec_id": batch.column(0), "shift": pa.array(shifts, pa.int32()),
                                           "cells": pa.array(cells, pa.binary())})
 
 
+def _bounds(q: np.ndarray, approx: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the products of queries (rows) with the vectors in these cells (columns) lie between.
+
+    Doubles are exact as long as no sum reaches 2^53; beyond, the bounds are moved apart by more than
+    rounding can amount to.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        middle = (q @ approx) * width
+        most = np.abs(q).sum(axis=1, keepdims=True) * width * 129
+        error = np.where(most < WHOLE, 0.0, most * 2.0**-40)
+        lower = middle + np.minimum(q, 0).sum(axis=1, keepdims=True) * (width - 1) - error
+        upper = middle + np.maximum(q, 0).sum(axis=1, keepdims=True) * (width - 1) + error
+    return (np.clip(np.nan_to_num(x, nan=unknown, posinf=MOST, neginf=-MOST), -MOST, MOST) for x, unknown in ((lower, -MOST), (upper, MOST)))
+
+
 def _scan(k: int):
     def scan(key: tuple, queries: pa.Table, cells: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "lower": [], "upper": []}
         if queries.num_rows and cells.num_rows:
             ids = cells.column("vec_id").to_numpy()
             approx = np.frombuffer(b"".join(cells.column("cells").to_pylist()), np.int8).reshape(len(ids), -1).astype(float).T
-            width = np.left_shift(np.int64(1), cells.column("shift").to_numpy().astype(np.int64))
-            own_ids, own = queries.column("vec_id").to_numpy(), queries.column("vector").to_pylist()
+            width = np.ldexp(1.0, cells.column("shift").to_numpy())
+            own_ids, own = queries.column("vec_id").to_numpy(), matrix(queries.column("vector"))
             for at in range(0, len(own), 32):
-                q = np.array(own[at : at + 32], np.int64).reshape(-1, approx.shape[0])
-                middle = (q.astype(float) @ approx).astype(np.int64) * width
-                lower = middle + np.minimum(q, 0).sum(axis=1, keepdims=True) * (width - 1)
-                upper = middle + np.maximum(q, 0).sum(axis=1, keepdims=True) * (width - 1)
+                lower, upper = _bounds(own[at : at + 32], approx, width)
                 for i, query in enumerate(own_ids[at : at + 32]):
                     others = np.flatnonzero(ids != query)
                     low = lower[i, others]
-                    least = np.partition(low, low.size - k)[low.size - k] if low.size > k else np.iinfo(np.int64).min
+                    least = np.partition(low, low.size - k)[low.size - k] if low.size > k else -np.inf
                     found = others[upper[i, others] >= least]
                     out["query_id"].append(np.full(found.size, query))
                     for name, values in (("vec_id", ids), ("lower", lower[i]), ("upper", upper[i])):
                         out[name].append(values[found])
-        return pa.table({name: np.concatenate([np.zeros(0, np.int64), *parts]) for name, parts in out.items()})
+        kinds = {"query_id": np.int64, "vec_id": np.int64, "lower": float, "upper": float}
+        return pa.table({name: np.concatenate([np.zeros(0, kinds[name]), *parts]) for name, parts in out.items()})
 
     return scan
 
 
-def _inner(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
+def _exact_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The inner products of ``vector`` and ``query``, which have the same length in each row."""
+    for batch in batches:
+        sizes = np.array([len(x) for x in batch.column("vector")])
+        scores = np.zeros(sizes.size, np.int64)
+        for size in np.unique(sizes):
+            same = pa.table(batch).filter(sizes == size)
+            scores[sizes == size] = paired_products(matrix(same.column("vector")), matrix(same.column("query")))
+        yield pa.RecordBatch.from_pydict({"query_id": batch.column("query_id"), "vec_id": batch.column("vec_id"), "score": scores})
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vectors of greatest inner product with each query: ``query_id, rank, vec_id, score``.
 
-    Both inputs have ``vec_id`` and ``vector`` (whole numbers).  A query isn't compared with
+    Both inputs have ``vec_id`` and ``vector`` (whole numbers as doubles).  A query isn't compared with
     vectors of its own id or of another length; ties go to the smaller id.  Of equal vectors only
     the ``k + 1`` smallest ids can be in any result, so no more are scanned.  Rows that repeat an id
-    count once for each distinct vector.
+    count once for each distinct vector.  Scores beyond 64 bits count as the nearest 64-bit number.
+    Without other vectors a query has no rows, and an empty table gives none.
     """
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     vectors = staged(vectors.dropDuplicates().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
@@ -99,7 +108,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     cells = vectors.mapInArrow(_approximate, "vec_id long, shift int, cells binary").withColumn("dims", F.octet_length("cells"))
     cells = dealt(cells, "c", cell_blocks, "q", query_blocks)
     bounds = staged(asked.groupBy("q", "c", "dims").cogroup(cells.groupBy("q", "c", "dims"))
-                    .applyInArrow(_scan(k), "query_id long, vec_id long, lower long, upper long"), "bounds")
+                    .applyInArrow(_scan(k), "query_id long, vec_id long, lower double, upper double"), "bounds")
 
     own = Window.partitionBy("query_id")
     order = F.row_number().over(own.orderBy(F.desc("upper"), "vec_id"))
@@ -108,7 +117,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def exact(pairs: DataFrame) -> DataFrame:
         asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
         return (pairs.join(vectors, "vec_id").join(asked, "query_id").where(F.size("vector") == F.size("query"))
-                .select("query_id", "vec_id", _inner(F.col("vector"), F.col("query")).alias("score")))
+                .select("query_id", "vec_id", "vector", "query").mapInArrow(_exact_scores, "query_id long, vec_id long, score long"))
 
     first = staged(exact(left.where(F.col("place") <= k)), "first-read")
     certain = first.groupBy("query_id").agg(F.min("score").alias("least"))
@@ -120,5 +129,5 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding."""
-    vectors = whole_numbers(read(spark, folder, "embeddings"))
+    vectors = whole_numbers(read(spark, folder, "embeddings"), 1024)
     return top_k(vectors, vectors.where("vec_id % 100 = 0"))

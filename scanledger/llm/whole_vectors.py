@@ -56,6 +56,13 @@ def products(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return out
 
 
+def paired_products(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The inner product of each of ``rows`` with the vector at the same place in ``others``."""
+    if np.abs(rows).max(initial=0) * np.abs(others).max(initial=0) * rows.shape[1] < WHOLE:
+        return np.einsum("ij,ij->i", rows, others).astype(np.int64)
+    return np.array([_exactly(x, y) for x, y in zip(rows.tolist(), others.tolist())], np.int64)
+
+
 def greatest(scores: np.ndarray, among: np.ndarray, k: int) -> np.ndarray:
     """Those ``k`` of the positions ``among`` with the highest scores, highest first, ties in the given order."""
     if among.size > k:

@@ -1,5 +1,6 @@
 """Sharding, mixing, search, chat formatting and the quality classifier on small made-up rows."""
 
+import math
 import random
 
 import numpy as np
@@ -55,14 +56,21 @@ def test_search_equals_brute_force(spark):
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(400, 12)))]
     vectors += [(1000 + i, vectors[0][1]) for i in range(60)]  # ties
     odd = [(5000, None), (5001, [None] * 12), (5002, [float("nan")] * 12), (5003, [float("inf")] * 12), (5004, [1.0]), (5005, [])]
-    table = vector_search.whole_numbers(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>"))
+    vectors += [(2000 + i, [sign * size] * 12) for i, (sign, size) in enumerate([(1, 7e4), (-1, 1e6), (1, 2e5)])]  # far larger than the others
+    vectors += [(2050, [1e250, -1e250] * 6), (2051, [3e12] * 12), (2052, [3e12] * 11 + [-3e12])]  # scores beyond 64 bits
+    table = vector_search.whole_numbers(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>"), 1024)
     got = {}
     for r in vector_search.top_k(table, table.where("vec_id % 50 = 0"), k=7).collect():
         got.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
-    exact = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in vectors}
+    exact = {i: [math.floor(1024 * x) for x in v] for i, v in vectors}
+
+    def score(v, w):
+        return max(1 - 2**63, min(2**63 - 1, sum(x * y for x, y in zip(v, w))))
+
+    assert vector_search.top_k(table.limit(0), table.limit(0)).count() == 0
     for query, own in exact.items():
         if query % 50 == 0:
-            best = sorted(((-int(own @ v), i) for i, v in exact.items() if i != query))[:7]
+            best = sorted(((-score(own, v), i) for i, v in exact.items() if i != query))[:7]
             assert got[query] == {n + 1: (i, -s) for n, (s, i) in enumerate(best)}
 
 
@@ -102,3 +110,36 @@ def test_quality_on_held_out_rows(spark, documents, odd):
     assert np.mean([(i in kept) == (i % 3 > 0) for i in held]) > 0.97
     assert not kept & {1, 2, 3}
     assert quality.accepted(docs, labels.limit(0)).count() == odd.count() - 3 + len(rows)
+
+
+def test_labels_of_absent_documents_do_not_crowd_out_others(spark, documents):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice(["ab", "cde", "fa"] if i % 2 else ["###", "@@!", "%"]) for _ in range(30))) for i in range(300)]
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS quality")
+    model = quality.train(documents(rows), labels, labelled=60)
+    assert model[1] is not None
+    scored = documents(rows).select("doc_id", quality.quality_score(model, F.col("text"), F.col("lang"), F.col("source")).alias("score")).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scored)
+
+
+def test_one_view_learns_from_what_the_other_is_sure_of_anywhere():
+    rng = np.random.default_rng(1)
+    truth = rng.integers(0, 2, 2000)
+    views = [truth[:, None] * 3 + rng.normal(size=(2000, 2)), truth[:, None] * (np.arange(40) < 4) + rng.normal(size=(2000, 40))]
+    stored = [np.concatenate([np.resize(np.append(a, np.zeros(quality.TEXT_SIZE - 2)), quality.TEXT_SIZE),
+                              np.append(b, np.zeros(quality.PAGE_SIZE - 40))]).astype(np.float32).tobytes() for a, b in zip(*views)]
+    asked = []
+
+    def pseudo(models):
+        asked.append(models)
+        rows = [{"teacher": t, "quality": int(q), "views": stored[i]} for t in (0, 1) for i, q in enumerate(truth) if 40 <= i < 1000]
+        return quality.pd.DataFrame(rows)
+
+    both = quality._views(stored)
+    models, _ = quality.co_train([view[:40] for view in both], truth[:40], pseudo, rounds=2)
+    alone = quality.Logistic(both[1][:40], truth[:40])
+
+    def right(model):
+        return np.mean((model.margin(both[1][1000:]) > 0) == (truth[1000:] == 1))
+
+    assert len(asked) == 2 and right(models[1]) > right(alone)

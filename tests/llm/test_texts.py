@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -195,6 +196,42 @@ def test_licences_inside_longer_texts_are_found(documents):
     assert {i for i, _ in got} == {1, 2, 4, 5}
 
 
+def test_repeated_notices_and_licences_after_many_lines_are_found(documents):
+    notice = "Released under the MIT License. "
+    short = "\n".join(f"item {i % 97} of the list" for i in range(16_000))
+    started = time.monotonic()
+    got = {(r.doc_id, r.licence) for r in licences.scan_licences(documents([(1, notice * 2), (2, notice * 300), (3, f"{short}\n{MIT}")])).collect()}
+    assert got == {(1, "MIT"), (2, "MIT"), (3, "MIT")}
+    assert time.monotonic() - started < 40  # a whole minute and a half if runs start everywhere
+
+
+def plain_licences(text, similarity=0.8):
+    """The best template of every line, paragraph of several lines and whole text of several paragraphs."""
+    text = text or ""
+    paragraphs = re.split(r"\n[ \t\r]*\n", text)
+    for passage in [*text.split("\n"), *(p for p in paragraphs if "\n" in p), *([text] if len(paragraphs) > 1 else [])]:
+        own = set(licences.template_bigrams(passage))
+        scores = [(-2 * len(own & set(b)) / (len(own) + len(b)), name) for name, b in ((name, licences.template_bigrams(t)) for name, t in TEMPLATES)]
+        if own and min(scores)[0] <= -similarity:
+            yield passage, min(scores)[1], round(-min(scores)[0], 9)
+
+
+def test_licences_equal_a_plain_comparison_with_every_template(documents):
+    rng, rows = random.Random(9), []
+    for i in range(150):  # made-up texts of notices with some words left out, changed or repeated
+        lines = []
+        for _ in range(rng.randrange(1, 5)):
+            words = rng.choice([t for _, t in TEMPLATES if len(t) < 200]).split()
+            for _ in range(rng.randrange(3)):
+                words[rng.randrange(len(words))] = rng.choice(["", "a", "the MIT", words[0]])
+            lines.append(" ".join(words))
+        rows.append((i, rng.choice(["\n", "\n\n"]).join(lines)))
+    got = Counter((r.doc_id, r.passage, r.licence, round(r.similarity, 9)) for r in licences.scan_licences(documents(rows)).collect())
+    expect = Counter((i, *found) for i, text in rows for found in plain_licences(text))
+    assert list(expect - got) == []
+    assert all("\n" in passage for _, passage, _, _ in got - expect)  # runs of sentences and lines
+
+
 def test_crc_of_ids_chooses_the_held_out_texts(spark, documents, tmp_path):
     documents([(i, "a b") for i in range(50)]).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.held_out for r in class_lm.score_documents(spark, str(tmp_path)).collect()}
