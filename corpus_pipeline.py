@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame that is written as Parquet and
 read again as the next stage's documents.  All but the last return the columns of ``documents``;
-from the source mix on, ``position`` is a row's training time, so sorting the result by ``position`` and
-``doc_id`` gives the training order.
+the result's ``position`` is a row's training time, so sorting by ``position`` and ``doc_id`` gives the
+training order.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from scanledger.llm.common import read, staged
 from scanledger.session import fresh_folder
 
 PIPELINE_BLOCK_CHARS = 4_000_000
+#: The column that hands training times from the source mix to the encoder.
+TRAINING_TIME = "_training_time"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents in training order, each as often as the mix uses it."""
-    return mixing.training_order(mixing.mix(docs), keep_position=True)
+    return mixing.training_order(mixing.mix(docs), TRAINING_TIME)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Blocks are small, as executors still hold memory of earlier stages.
     """
-    return bpe.digest_tokens(docs, block_chars=PIPELINE_BLOCK_CHARS, keep=("position", "ids"))
+    return bpe.digest_tokens(docs, block_chars=PIPELINE_BLOCK_CHARS, keep=("position", "ids"), position=TRAINING_TIME)
 
 
 STAGES = [

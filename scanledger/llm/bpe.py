@@ -156,21 +156,21 @@ def _documents(rows: pa.Table) -> pa.Table:
 
 
 def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, parts: int | None = None,
-           and_decode: bool = False, block_chars: int = BLOCK_CHARS) -> DataFrame:
+           and_decode: bool = False, block_chars: int = BLOCK_CHARS, position: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text as little-endian 32-bit numbers.
 
     ``docs`` has ``doc_id`` and ``text``; null counts as the empty text, which has no ids.
     Repeated rows are encoded each.  Strings of special tokens are ordinary text.  ``parts`` is the
     number of shares that the distinct words of the corpus are dealt out in.  ``and_decode`` adds
-    what :func:`decode` adds, without passing the ids to another Python worker.  A column ``position``
-    of ``docs``, the training time, is returned too.
+    what :func:`decode` adds, without passing the ids to another Python worker.  ``position`` names a
+    column with the training time, which is returned as ``position``.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     bound_text_batches(spark)
     parts = parts or min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 15)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                        *[F.col("position").cast("double").alias("position")] * ("position" in docs.columns))
-    columns = "doc_id long, position double, ids binary" if "position" in docs.columns else "doc_id long, ids binary"
+                        *([F.col(position).cast("double").alias("position")] if position else []))
+    columns = "doc_id long, position double, ids binary" if position else "doc_id long, ids binary"
     blocks = texts.mapInArrow(_split(parts, pattern, block_chars), _ROWS)
     share = F.when(F.col("part") >= 0, F.col("part")).otherwise(F.col("block"))
     shared = spark.sparkContext.broadcast(ranks)
@@ -199,7 +199,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def digest_tokens(docs: DataFrame, vocabulary: str | None = None, block_chars: int = BLOCK_CHARS,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), position: str | None = None) -> DataFrame:
     """Encode and decode whole texts: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     Columns of :func:`encode` that are named in ``keep`` are returned too.
@@ -209,7 +209,7 @@ def digest_tokens(docs: DataFrame, vocabulary: str | None = None, block_chars: i
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    return encode(docs, ranks, and_decode=True, block_chars=block_chars).select(
+    return encode(docs, ranks, and_decode=True, block_chars=block_chars, position=position).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *keep)
 

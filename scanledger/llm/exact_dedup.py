@@ -57,11 +57,12 @@ def decisions(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """One row per document: which row of its text stays, and whether it is this one.
 
     Texts that an earlier batch held are not kept.  If a row with the same id and text is repeated,
-    one of them is kept.  ``group_size`` counts rows in the batch that first held the text.
+    one of them is kept.  An empty table gives no rows.  ``group_size`` counts rows in the batch that first held the text.
     """
     own = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), digest(F.col("text")).alias("digest"))
+    # Numbered before the join, so that Spark can still split the rows of a frequent digest there.
     copy = F.row_number().over(Window.partitionBy("digest", "id").orderBy(F.lit(1)))
-    return own.join(index.rows(), "digest").withColumn("copy", copy).select(
+    return own.withColumn("copy", copy).join(index.rows(), "digest").select(
         "doc_id", F.when(F.col("keep_id") > NO_ID, F.col("keep_id")).alias("keep_id"), "group_size",
         ((F.col("batch") == batch) & (F.col("id") == F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

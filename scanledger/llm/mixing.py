@@ -70,7 +70,7 @@ def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, share
     Added are ``size`` (words of the text; null: 0), ``source_size``, ``target``, ``taken`` (words
     used, repeats counted: a source's last document may be used in part, so that sources meet their
     targets to the word) and ``positions`` (one training time per use, in order).  Documents
-    without words are taken never.  Equal input gives equal output.
+    without words are taken never.  Equal input gives equal output, and an empty table no rows.
     """
     source = F.col("source")
     sized = docs.select(
@@ -91,13 +91,14 @@ def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, share
         F.transform("_uses", lambda at: position(at / F.col("target"), F.col("schedule"))).alias("positions"))
 
 
-def training_order(mixed: DataFrame, keep_position: bool = False) -> DataFrame:
+def training_order(mixed: DataFrame, position: str | None = None) -> DataFrame:
     """The documents themselves, whole, once per use, range-sorted by training time.
 
-    ``keep_position`` adds that time as ``position``.
+    ``position`` names a column for that time, in place of one that the documents may have.
     """
-    return (mixed.select("row", F.explode("positions").alias("position"))
-            .orderBy("position", F.col("row.doc_id")).select("row.*", *["position"] * keep_position))
+    columns = [F.col(f"row.`{name}`") for name in mixed.schema["row"].dataType.names if name != position]
+    return (mixed.select("row", F.explode("positions").alias("_time")).orderBy("_time", F.col("row.doc_id"))
+            .select(*columns, *([F.col("_time").alias(position)] if position else [])))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

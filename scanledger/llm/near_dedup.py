@@ -10,7 +10,8 @@ and the more similar two shingle sets, the more registers agree.  The work goes
 3. Within a group, registers and set sizes give the joint likelihood of the similarity wanted;
    pairs for which it isn't ruled out are compared on their full shingle sets.  A document already
    linked to the group isn't compared with its other members again, so groups of thousands of
-   copies don't produce all their pairs.
+   copies don't produce all their pairs.  Large groups are cut into blocks.  All blocks meet the first
+   one, and then only the members that aren't joined to the group's largest part meet the others.
 4. Confirmed links make the final components.
 
 A pair at the least similarity of 0.85 shares no bin with a probability of 2 in 100,000.
@@ -34,8 +35,9 @@ REGISTERS = 256
 BAND = 8
 BASE = 1.1
 RATE = 20.0
-#: Groups with more shingles than this are cut into blocks that are compared two by two.
+#: Groups with more shingles than this are cut into blocks; every text counts as some shingles more.
 BLOCK_SHINGLES = 1 << 18
+TEXT_SHINGLES = 200
 
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 31, REGISTERS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -130,7 +132,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     Documents are linked if their sets of five-word shingles have this Jaccard similarity or more;
     ``component_id`` is the smallest id reachable over links.  Texts that are null or without words
     have no shingles and are linked with nothing.  Rows that repeat an id are one vertex and share
-    its component; rows without an id are kept and linked with nothing.
+    its component; rows without an id are kept and linked with nothing.  An empty table gives no rows.
     """
     bound_text_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -141,15 +143,30 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     hubs = staged(binned.groupBy("bin").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
                   .select("bin", "a"), "bins")
     groups = connected_components(binned.join(hubs, "bin").select("a", F.col("doc_id").alias("b")))
-    sized = classes.select(F.col("doc_id").alias("v"), "n").join(groups, "v")
-    blocks = sized.groupBy("label").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    block = F.pmod(F.xxhash64("v"), F.col("blocks"))
-    members = staged(groups.join(blocks, "label").select(
-        F.col("v").alias("doc_id"), "label", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("doc_id", "label", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "candidates")
-    links = (members.join(texts, "doc_id").groupBy("label", "i", "j")
-             .applyInArrow(_link_block(similarity), "a long, b long"))
-    found = connected_components(staged(links, "links"))
+    weighed = classes.select(F.col("doc_id").alias("v"), (F.col("n") + TEXT_SHINGLES).alias("weight"))
+    blocks = weighed.join(groups, "v").groupBy("label").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+    members = staged(groups.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("v"), F.col("blocks"))), "members")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """Links among the members ``v`` of each pair ``(i, j)`` of blocks of a group."""
+        return staged(pairs.withColumnRenamed("v", "doc_id").join(texts, "doc_id").groupBy("label", "i", "j")
+                      .applyInArrow(_link_block(similarity), "a long, b long"), "links")
+
+    # Every block meets the first one; that joins most copies of one text.
+    others = F.when(F.col("block") > 0, F.array("block")).otherwise(F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1))
+    confirmed = links(members.select("v", "label", F.lit(0).alias("i"), F.explode(others).alias("j")))
+    found = connected_components(confirmed)
+    # In groups of several blocks, what isn't joined to the largest part then meets all blocks.
+    parts = staged(members.where("blocks > 1").join(found.withColumnRenamed("label", "part"), "v", "left")
+                   .withColumn("part", F.coalesce("part", "v")).join(weighed, "v"), "parts")
+    largest = parts.groupBy("label", "part").agg(F.count("*").alias("n")).groupBy("label").agg(F.max_by("part", F.struct("n", "part")).alias("largest"))
+    left = parts.join(largest, "label").where("part != largest")
+    if not left.isEmpty():
+        shares = left.groupBy("label").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("shares"))
+        asking = left.join(shares, "label").select("v", "label", F.pmod(F.xxhash64("v", F.lit(1)), F.col("shares")).alias("i"),
+                                                   F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("j"))
+        asked = parts.join(shares, "label").select("v", "label", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("i"), F.col("block").alias("j"))
+        found = connected_components(confirmed.unionByName(links(asking.unionByName(asked).distinct())))
     placed = staged(classes.select("set_id", F.col("doc_id").alias("v")).join(found, "v", "left")
                     .select("set_id", F.coalesce("label", "v").alias("component")), "components")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -53,6 +53,14 @@ def test_encoded_documents_keep_their_ids_and_training_order(spark, documents):
     assert all(len(r.ids) == 4 * r.n_tokens and hashlib.sha256(r.ids).hexdigest() == r.ids_sha256 for r in got)
 
 
+def test_a_column_named_position_is_left_alone(spark, documents):
+    docs = documents([(i, f"text number {i}", "ab"[i % 2]) for i in range(10)]).withColumn("position", F.lit("a text"))
+    assert bpe.digest_tokens(docs).count() == 10
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert {r.position for r in mixed.collect()} == {"a text"}
+    assert all(0 <= r.position <= 1 for r in corpus_pipeline.encode(spark, mixed, "").collect())
+
+
 def test_exact_dedup_keeps_one_row_of_each_text_and_remembers_it(spark, odd, documents):
     index = exact_dedup.DigestIndex(spark, fresh_folder(spark, "t-digests"), buckets=4)
     index.add(odd, "first")
@@ -107,6 +115,38 @@ def test_links_cross_blocks(documents, monkeypatch):
     assert {r.component_id for r in near_dedup.near_duplicates(documents(rows)).collect()} == {0}
 
 
+def test_texts_sent_grow_in_proportion_to_a_group_of_copies(spark, documents, monkeypatch):
+    words, compare = [f"v{i}" for i in range(60)], near_dedup._link_block
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 20_000)
+
+    def sent(n):
+        rows_seen = spark.sparkContext.accumulator(0)
+
+        def counted(similarity):
+            link = compare(similarity)
+
+            def count(rows):
+                rows_seen.add(rows.num_rows)
+                return link(rows)
+
+            return count
+
+        monkeypatch.setattr(near_dedup, "_link_block", counted)
+        got = near_dedup.near_duplicates(documents([(i, " ".join([*words, f"end{i}"])) for i in range(n)])).collect()
+        assert {r.component_id for r in got} == {0} and len(got) == n
+        return rows_seen.value
+
+    assert 400 <= sent(400) <= 800 and 800 <= sent(800) <= 1600
+
+
+def test_chains_across_blocks_stay_whole(documents, monkeypatch):
+    # Each made-up text shares enough with the next one only, so links between all blocks are needed.
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    rows = [(i, " ".join(f"w{k}" for k in range(3 * i, 3 * i + 100))) for i in range(60)]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(documents(rows)).collect()}
+    assert got == dict.fromkeys(range(60), 0)
+
+
 def three_languages():
     rng = random.Random(5)
     languages = [[f"{p}{i}" for i in range(80)] for p in ("th", "sch", "qu")]
