@@ -154,8 +154,11 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     # Each step explodes an array of one value or none: unlike a filter on a computed column, this
     # computes the value once.
     # Passages may repeat themselves; each distinct word but the first brings at least one more bigram.
+    # The beginning of a long passage mostly has too many distinct words already.
+    beginning = 2 * int(high + 1)
     fitting = F.filter(F.array(_words(F.col("passage"))), lambda w: (F.size(w) > F.greatest(F.lit(1.0), F.lit(low))) & (
-        (F.size(w) <= high + 1) | (F.size(F.array_distinct(w)) <= high + 1)))
+        (F.size(w) <= high + 1)
+        | ((F.size(F.array_distinct(F.slice(w, 1, beginning))) <= high + 1) & (F.size(F.array_distinct(w)) <= high + 1))))
     sets = (passages.select("doc_id", "passage", F.explode(fitting).alias("words"))
             .select("doc_id", "passage", F.explode(F.array(_bigrams(F.col("words")))).alias("bigrams")))
     own = F.size("bigrams")
