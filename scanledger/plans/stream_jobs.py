@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from scanledger import schemas
 from scanledger.session import fresh_folder
-from scanledger.sinks.store import table_dir
 from scanledger.sources.tables import Tables
 from scanledger.streaming import jobs
 
@@ -32,7 +31,7 @@ def stream_watchlist_alerts(spark: SparkSession, landing: str, tables: str, out:
     out = out or fresh_folder(spark, "stream-alerts")
     watch = Tables(spark, tables).digest_watchlist
     jobs.watchlist_alerts_stream(spark, landing, watch, out).awaitTermination()
-    return spark.read.parquet(table_dir(out, "alerts"))
+    return jobs.read_output(spark, out, "alerts")
 
 
 def stream_changed_paths(spark: SparkSession, landing: str, tables: str, out: str | None = None) -> DataFrame:
@@ -46,7 +45,7 @@ def stream_scan_activity(spark: SparkSession, landing: str, out: str | None = No
     """Hourly scans started, hosts scanning and unfinished scans of the landed history."""
     out = out or fresh_folder(spark, "stream-activity")
     jobs.scan_activity_stream(spark, landing, out).awaitTermination()
-    return spark.read.parquet(table_dir(out, "activity")).select(
+    return jobs.read_output(spark, out, "activity").select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"), "scans", "hosts", "unfinished")
 
 
@@ -54,4 +53,4 @@ def stream_dedup_index(spark: SparkSession, landing: str, out: str | None = None
     """Each distinct landed index row once."""
     out = out or fresh_folder(spark, "stream-dedup")
     jobs.dedup_index_stream(spark, landing, out).awaitTermination()
-    return spark.read.schema(schemas.FS_INDEX).parquet(table_dir(out, "fs_index")).select(*schemas.INDEX_COLUMNS)
+    return jobs.read_output(spark, out, "fs_index").select(*schemas.INDEX_COLUMNS)

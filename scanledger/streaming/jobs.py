@@ -43,11 +43,14 @@ def _replace(rows: DataFrame, touched: DataFrame, key: str, path: str) -> None:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
-#: The tables that are replaced by partition, with their columns; the first is never NULL in a row.
+#: The tables that the jobs keep, with their columns; the first is never NULL in a row.
 OUTPUTS = {
     "index_rows": StructType([schemas.LISTING_LINES["line_no"], *schemas.FS_INDEX, schemas.LISTING_LINES["source_file"]]),
     "index_rejects": "line_no long, line string, reason string, source_file string",
     "changed": "name string, hostname string, previous_scan_uuid string, scan_uuid string",
+    "alerts": "hostname string, scan_uuid string, name string, checksum string, label string",
+    "activity": "window_start string, scans long, hosts long, unfinished long",
+    "fs_index": schemas.FS_INDEX,
 }
 
 
@@ -91,11 +94,10 @@ def watchlist_alerts_stream(spark: SparkSession, source: str, watchlist: DataFra
     """Append one alert per (host, scan, path, digest) holding a watched digest to ``out/alerts``."""
     alerts = table_dir(out, "alerts")
     cols = ["hostname", "scan_uuid", "name", "checksum", "label"]
-    schema = "hostname string, scan_uuid string, name string, checksum string, label string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hits = lookups.find_by_checksum(batch, watchlist)
-        seen = _read(spark, alerts, schema)
+        seen = _read(spark, alerts, OUTPUTS["alerts"])
         new = hits.join(seen, ["hostname", "scan_uuid", "name", "checksum"], "left_anti").select(*cols)
         new.write.mode("append").parquet(alerts)
 

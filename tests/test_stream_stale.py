@@ -51,3 +51,16 @@ def test_hours_are_those_of_the_time_itself_in_any_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r.window_start for r in rows] == [dt.datetime(2024, 3, 31, 2)]
+
+
+def test_empty_landing_folders_give_empty_tables(spark, data_dir):
+    landing = {}
+    for table in ("fs_scan_history", "fs_checksum", "fs_index", "listing_lines"):
+        landing[table] = fresh_folder(spark, f"t-empty-{table}")
+        spark.createDataFrame([], schemas.TABLES[table]).write.parquet(landing[table])
+    tables = f"{data_dir}/sf0.001"
+    assert stream_jobs.stream_scan_activity(spark, landing["fs_scan_history"]).collect() == []
+    assert stream_jobs.stream_changed_paths(spark, landing["fs_scan_history"], tables).collect() == []
+    assert stream_jobs.stream_watchlist_alerts(spark, landing["fs_checksum"], tables).collect() == []
+    assert stream_jobs.stream_dedup_index(spark, landing["fs_index"]).collect() == []
+    assert stream_jobs.stream_import_listings(spark, landing["listing_lines"]).collect() == []

@@ -1,6 +1,7 @@
 """Version histories, duplicate trees, the integrity report and re-imported exports."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ from support import spark_rows
 from scanledger.operators import trees, versions
 from scanledger.plans import reports, store_jobs
 from scanledger.session import fresh_folder
-from scanledger.sinks import ingest
+from scanledger.sinks import ingest, store
 from scanledger.sinks.store import read_store_table
 from scanledger.sources import listings
 from scanledger.sources.tables import Tables
@@ -34,6 +35,48 @@ def test_versions_rebuild_every_scan_and_extend_to_the_same_table(spark, data_di
     assert spark_rows(grown) == spark_rows(full)
 
 
+@pytest.mark.parametrize("names", [["/a", "/b"], ["/a", "/c"]])
+def test_scan_whose_entries_arrive_late_is_taken_in(spark, names):
+    """The late scan lies inside the stored run of /a or, as /b comes and goes, between runs."""
+    def entries(scans):
+        rows = [("web", scan, name, "f") for scan, found in scans for name in found]
+        return spark.createDataFrame(rows, "hostname string, scan_uuid string, name string, type string")
+
+    scans = [("s1", ["/b"]), ("s2", names), ("s3", ["/a"]), ("s4", ["/a", "/c"])]
+    history = spark.createDataFrame([("web", f"s{i}", i) for i in range(1, 5)], "hostname string, scan_uuid string, id long")
+    sums = spark.createDataFrame([], "scan_uuid string, name string, checksum string")
+
+    def whole(scans):
+        missing = {c: F.lit(None).cast(versions_schema[c]) for c in versions.STATE if c not in ("type", "checksum")}
+        return entries(scans).withColumns(missing)
+
+    versions_schema = {"permissions_num": "string", "user_id": "long", "group_id": "long", "size_bytes": "long",
+                       "last_modification_time": "timestamp_ntz", "symlink_target": "string"}
+    for late in ([scans[1]], scans[1:3]):
+        known = whole([s for s in scans[:3] if s not in late] + scans[3:])
+        stored = versions.version_history(known, sums, history).checkpoint()
+        grown = versions.extend_version_history(stored, whole(scans), sums, history)
+        assert spark_rows(grown) == spark_rows(versions.version_history(whole(scans), sums, history))
+
+
+def test_extension_reads_only_the_partitions_of_new_scans(spark, data_dir):
+    folder = fresh_folder(spark, "t-new-scans")
+    store.import_tables(spark, f"{data_dir}/sf0.001", folder, [*store.SCAN_TABLES, "fs_scan_history"])
+    t = Tables(spark, folder)
+    newest = t.fs_scan_history.agg(F.max_by("scan_uuid", "id")).first()[0]
+    before = t.fs_scan_history.where(F.col("scan_uuid") != newest)
+    stored = versions.version_history(t.fs_index, t.fs_checksum, before).checkpoint()
+    grown = versions.extend_version_history(stored, t.fs_index, t.fs_checksum, t.fs_scan_history)
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = grown._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    filters = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)
+    assert sum(newest in f for f in filters) >= 2  # the index and the checksums
+
+
 def plain_duplicate_trees(entries, digests):
     """Compares the listed contents of all directories."""
     kinds, sums = defaultdict(lambda: defaultdict(set)), defaultdict(set)
@@ -81,13 +124,13 @@ def test_exported_listings_import_again(spark, data_dir):
     files = listings.read_lines(spark, f"{out}/results/*/*/*.gz")
     named = files.select(F.regexp_extract("source_file", "results/.*", 0).alias("file"), "line")
     assert spark_rows(named) == spark_rows(lines)
-    store = fresh_folder(spark, "t-import")
-    ingest.import_listings(spark, store, files)
+    folder = fresh_folder(spark, "t-import")
+    ingest.import_listings(spark, folder, files)
     columns = ["scan_uuid", "name", "size_bytes", "inode_number", "last_modification_time"]
     registered = t.fs_index.join(t.fs_scan_history, "scan_uuid", "left_semi")
     text = F.concat_ws("", "name", "basename", "parent_directory", "symlink_target")
     whole = registered.where(~text.rlike("[\t\n]") & F.col("last_modification_time").isNotNull()
                              & F.col("last_access_time").isNotNull())
-    again = read_store_table(spark, store, "fs_index")
+    again = read_store_table(spark, folder, "fs_index")
     assert not spark_rows(whole.select(*columns)) - spark_rows(again.select(*columns))
     assert isinstance(again.first().last_modification_time, dt.datetime)
