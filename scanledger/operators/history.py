@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanledger.functions.times import duration_seconds
+from scanledger.session import checkpointed
 
 # Rows of one history block for the two-level lag over all scans.
 _BLOCK = 4096
@@ -115,6 +116,16 @@ def previous_scan(history: DataFrame) -> DataFrame:
     )
 
 
+def numbered_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with a ``number`` from 1 in the given order, without sorting all of them in one task."""
+    placed = checkpointed(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33)  # the partition, above the row's place in it
+    counts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")  # one row per partition
+    return placed.withColumn("part", part).join(counts.select("part", before.alias("before")), "part").withColumn(
+        "number", F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1) + 1).drop("part", "place", "before")
+
+
 def newest_pair(history: DataFrame) -> DataFrame:
     """One row: the newest scan and the one registered just before it (any host)."""
     top2 = history.orderBy(F.desc("id")).limit(2)

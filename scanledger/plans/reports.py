@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanledger.operators import (clusters, diffs, entries, forecast, history, incidents, inventory, links, lookups, sketches,
-                                  trees)
+from scanledger.operators import (clusters, diffs, entries, forecast, history, incidents, inventory, links, lookups, rollouts,
+                                  sketches, trees)
 from scanledger.plans.params import enabled_rules
 from scanledger.session import checkpointed
 from scanledger.sources import run_logs
@@ -121,6 +121,18 @@ def previous_scan(spark: SparkSession, store: str) -> DataFrame:
     return history.previous_scan(Tables(spark, store).fs_scan_history)
 
 
+def track_rollouts(spark: SparkSession, store: str) -> DataFrame:
+    """Every content change of a path with the hosts that made it, still lack it or went back."""
+    t = Tables(spark, store)
+    return rollouts.track_rollouts(t.fs_checksum, t.fs_scan_history)
+
+
+def plan_rollback(spark: SparkSession, store: str) -> DataFrame:
+    """The ordered work that brings each host back to the scan before its last one."""
+    t = Tables(spark, store)
+    return rollouts.plan_rollback(t.fs_index, t.fs_checksum, t.fs_scan_history)
+
+
 def churn_per_scan(spark: SparkSession, store: str) -> DataFrame:
     """Added, removed, modified and unchanged paths of every scan against its host's previous scan."""
     t = Tables(spark, store)

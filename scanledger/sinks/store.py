@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from scanledger import schemas
 from scanledger.commits import BY_SCAN, LOG_SCHEMA, commit, current
 from scanledger.files import children
+from scanledger.operators.history import numbered_in_order
 from scanledger.sources.tables import exists, read_table
 
 PARTITIONS = ["hostname", "scan_uuid"]
@@ -132,16 +133,21 @@ def register_scans(spark: SparkSession, store: str, scans: DataFrame) -> DataFra
     Returns the rows added; a rerun adds nothing.
     """
     # New registrations are few (one per scan), so one ordered window over them is cheap.
-    order = Window.orderBy("scan_time_start", "scan_uuid")
-    offered, added = scans.dropDuplicates(["scan_uuid"]).checkpoint(), []
+    number = F.row_number().over(Window.orderBy("scan_time_start", "scan_uuid"))
+    offered = scans.dropDuplicates(["scan_uuid"]).checkpoint()
+    return _append_history(spark, store, offered, lambda rows: rows.withColumn("number", number)).select(
+        *schemas.FS_SCAN_HISTORY.fieldNames())
+
+
+def _append_history(spark: SparkSession, store: str, offered: DataFrame, numbered: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Register the scans of ``offered`` that the history lacks; ``numbered`` gives them a ``number`` from 1."""
+    added = []
 
     def prepare(last: int) -> DataFrame:
         history = read_store_table(spark, store, "fs_scan_history")
         top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
-        rows = offered.join(history.select("scan_uuid"), "scan_uuid", "left_anti").crossJoin(top).select(
-            (F.col("top") + F.row_number().over(order)).cast("bigint").alias("id"),
-            "scan_uuid", "scan_time_start", "scan_time_finish", "version", "hostname",
-        ).checkpoint()
+        rows = numbered(offered.join(history.select("scan_uuid"), "scan_uuid", "left_anti")).crossJoin(top).withColumn(
+            "id", (F.col("top") + F.col("number")).cast("bigint")).drop("top", "number").checkpoint()
         added.append(rows)
         return write_generation(rows, store, "fs_scan_history")
 
@@ -149,6 +155,32 @@ def register_scans(spark: SparkSession, store: str, scans: DataFrame) -> DataFra
     return added[-1]
 
 
+def merge_databases(spark: SparkSession, store: str, index: DataFrame, checksums: DataFrame, history: DataFrame) -> DataFrame:
+    """Merge databases that hosts keep of their own scans into a store with one history.
+
+    ``hostname`` tells whose database a row is from; each has its own history ids.  The new ids follow
+    the time a scan started or, if a clock went back, the latest start among the host's earlier scans,
+    then host and own id: so every host's scans keep their order.  Entries and checksums are written
+    as they are, also those of scans without a history row, and the history only after them.  Scans
+    that the store has registered are passed over, so merging again adds nothing and a later merge
+    gives higher ids.
+
+    Returns the scans added: ``id``, ``hostname``, ``own_id``, ``scan_uuid`` and the ``index_rows`` and
+    ``checksum_rows`` stored under that host and scan.
+    """
+    known = read_store_table(spark, store, "fs_scan_history").select("scan_uuid")
+    new = {table: rows.join(known, "scan_uuid", "left_anti") for table, rows in zip(SCAN_TABLES, (index, checksums))}
+    write_tables(store, new)
+    earlier = Window.partitionBy("hostname").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    offered = history.withColumn("reached", F.max("scan_time_start").over(earlier)).withColumnRenamed("id", "own_id").checkpoint()
+    added = _append_history(spark, store, offered, lambda rows: numbered_in_order(rows, "reached", "hostname", "own_id"))
+    for table, count in zip(SCAN_TABLES, ("index_rows", "checksum_rows")):
+        counts = read_store_table(spark, store, table).groupBy(*PARTITIONS).agg(F.count("*").alias(count))
+        added = added.join(counts, PARTITIONS, "left")
+    return added.select("id", "hostname", "own_id", "scan_uuid", *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("index_rows", "checksum_rows")])
+
+
 def compact_store(spark: SparkSession, store: str) -> DataFrame:
     """Rewrite the scans that hold exact repeated rows, without them.
 
