@@ -36,6 +36,8 @@ CLASSES = 64
 SWEEPS = 8
 BLOCK_WORDS = 1 << 22
 WORDS_AT_ONCE = 1 << 13
+#: Word hashes that one task sums up at a time, so that its memory doesn't grow with the corpus.
+SHARE_BYTES = 8 << 20
 _SMOOTH = 0.1
 
 _BLOCK = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
@@ -357,7 +359,8 @@ def score_texts(docs: DataFrame, classes: int = CLASSES) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "held_out", F.coalesce("text", F.lit("")).alias("text"))
     blocks = staged(texts.mapInArrow(_blocks, _BLOCK_DDL), "lm-blocks")
     tokens, ends = (x or 0 for x in blocks.agg(F.sum("train_tokens"), F.sum("train_docs")).first())
-    parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hashes = blocks.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
+    parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")), hashes // SHARE_BYTES)
     shares = blocks.select("block", "hashes", "trained").mapInArrow(_deal(parts), "block long, part int, hashes binary, trained binary")
     counted = staged(shares.groupBy("part").applyInArrow(
         _sum_counts(max(1.0, tokens * FREQUENT)), "block long, part int, counts binary, frequent array<long>"), "lm-counts")
