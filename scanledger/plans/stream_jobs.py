@@ -11,7 +11,6 @@ resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanledger import schemas
 from scanledger.session import fresh_folder
@@ -45,8 +44,7 @@ def stream_scan_activity(spark: SparkSession, landing: str, out: str | None = No
     """Hourly scans started, hosts scanning and unfinished scans of the landed history."""
     out = out or fresh_folder(spark, "stream-activity")
     jobs.scan_activity_stream(spark, landing, out).awaitTermination()
-    return jobs.read_output(spark, out, "activity").select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"), "scans", "hosts", "unfinished")
+    return jobs.read_output(spark, out, "activity").select("window_start", "scans", "hosts", "unfinished")
 
 
 def stream_dedup_index(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ OUTPUTS = {
     "index_rejects": "line_no long, line string, reason string, source_file string",
     "changed": "name string, hostname string, previous_scan_uuid string, scan_uuid string",
     "alerts": "hostname string, scan_uuid string, name string, checksum string, label string",
-    "activity": "window_start string, scans long, hosts long, unfinished long",
+    "activity": "window_start timestamp_ntz, scans long, hosts long, unfinished long",
     "fs_index": schemas.FS_INDEX,
 }
 

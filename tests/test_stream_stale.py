@@ -53,6 +53,19 @@ def test_hours_are_those_of_the_time_itself_in_any_zone(spark):
     assert [r.window_start for r in rows] == [dt.datetime(2024, 3, 31, 2)]
 
 
+def test_a_scan_that_lands_late_is_added_to_its_own_hour(spark):
+    landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
+
+    def land(number, host, start, finish):
+        spark.createDataFrame([(number, f"s{number}", start, finish, "1", host)], schemas.FS_SCAN_HISTORY).write.mode("append").parquet(landing)
+        return sorted(map(tuple, stream_jobs.stream_scan_activity(spark, landing, out).collect()))
+
+    one, two = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 11)
+    assert land(1, "web", one, two) == [(one, 1, 1, 0)]
+    assert land(2, "web", two, None) == [(one, 1, 1, 0), (two, 1, 1, 1)]
+    assert land(3, "db", one.replace(minute=59), None) == [(one, 2, 2, 1), (two, 1, 1, 1)]
+
+
 def test_empty_landing_folders_give_empty_tables(spark, data_dir):
     landing = {}
     for table in ("fs_scan_history", "fs_checksum", "fs_index", "listing_lines"):
