@@ -77,3 +77,19 @@ def test_empty_landing_folders_give_empty_tables(spark, data_dir):
     assert stream_jobs.stream_watchlist_alerts(spark, landing["fs_checksum"], tables).collect() == []
     assert stream_jobs.stream_dedup_index(spark, landing["fs_index"]).collect() == []
     assert stream_jobs.stream_import_listings(spark, landing["listing_lines"]).collect() == []
+
+
+def test_kept_tables_hold_the_types_that_they_are_read_with(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    runs = {"activity": ("fs_scan_history", jobs.scan_activity_stream, ()),
+            "changed": ("fs_scan_history", jobs.changed_paths_stream, (spark.read.parquet(f"{tables}/fs_checksum.parquet"),)),
+            "alerts": ("fs_checksum", jobs.watchlist_alerts_stream, (spark.read.parquet(f"{tables}/digest_watchlist.parquet"),)),
+            "fs_index": ("fs_index", jobs.dedup_index_stream, ()),
+            "index_rows": ("listing_lines", jobs.import_listings_stream, ())}
+    for kept, (table, run, others) in runs.items():
+        landing, out = fresh_folder(spark, f"t-types-{kept}"), fresh_folder(spark, "t-out")
+        spark.read.parquet(f"{tables}/{table}.parquet").write.parquet(landing)
+        run(spark, landing, *others, out).awaitTermination()
+        written = dict(spark.read.parquet(f"{out}/{kept}").dtypes)
+        declared = dict(jobs.read_output(spark, out, kept).dtypes)
+        assert {name: written[name] for name in declared} == declared
