@@ -162,12 +162,13 @@ def dedup_index_stream(spark: SparkSession, source: str, out: str, available_now
     cols = schemas.INDEX_COLUMNS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates()
+        rows = batch.select(*cols, F.lit(False).alias("kept"))
         if exists(spark, target):
-            have = spark.read.schema(schemas.FS_INDEX).parquet(target).select(*cols)
-            have = have.join(rows.select("scan_uuid").distinct(), "scan_uuid", "left_semi")
-            cond = [rows[c].eqNullSafe(have[c]) for c in cols]
-            rows = rows.join(have, cond, "left_anti")
-        rows.select(*cols).write.mode("append").partitionBy(*PARTITIONS).parquet(target)
+            have = spark.read.schema(schemas.FS_INDEX).parquet(target).select(*cols, F.lit(True).alias("kept"))
+            scans = batch.select(F.col("scan_uuid").alias("landed")).distinct()
+            rows = rows.unionByName(have.join(scans, F.col("scan_uuid").eqNullSafe(F.col("landed")), "left_semi"))
+        new = rows.groupBy(*cols).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(*cols)
+        # Without this every task would write a file for each scan.
+        new.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(target)
 
     return _run(read_stream(spark, source, "fs_index"), handle, table_dir(out, "_checkpoint"), available_now)

@@ -93,3 +93,18 @@ def test_kept_tables_hold_the_types_that_they_are_read_with(spark, data_dir):
         written = dict(spark.read.parquet(f"{out}/{kept}").dtypes)
         declared = dict(jobs.read_output(spark, out, kept).dtypes)
         assert {name: written[name] for name in declared} == declared
+
+
+def test_a_landed_file_adds_one_file_for_each_scan(spark):
+    landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
+
+    def land(names):
+        rows = [tuple({"hostname": "web", "scan_uuid": scan, "name": name, "last_access_time": dt.datetime(2024, 1, 1)}.get(c) for c in schemas.INDEX_COLUMNS)
+                for scan in ("one", "two", None) for name in names]
+        spark.createDataFrame(rows, schemas.FS_INDEX).coalesce(1).write.mode("append").parquet(landing)
+        return sorted((r.scan_uuid or "", r.name) for r in stream_jobs.stream_dedup_index(spark, landing, out).collect())
+
+    first, second = [f"/{i}" for i in range(100)], [f"/{i}" for i in range(50, 150)]
+    assert land(first) == sorted((scan, name) for scan in ("one", "two", "") for name in first)
+    assert len(spark.read.parquet(f"{out}/fs_index").inputFiles()) == 3
+    assert land(second) == sorted((scan, name) for scan in ("one", "two", "") for name in {*first, *second})
