@@ -10,12 +10,15 @@ bounded by the data rather than by the heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scanledger import schemas
+from scanledger.files import remove_own
 from scanledger.functions.times import cut_to
 from scanledger.operators import diffs, history, lookups
 from scanledger.sinks.store import PARTITIONS, exists, table_dir
@@ -82,9 +85,14 @@ def import_listings_stream(spark: SparkSession, source: str, out: str, available
         touched = batch.select("source_file").distinct()
         lines = spark.read.schema(schemas.LISTING_LINES).parquet(landed).join(touched, "source_file", "left_semi")
         lines = lines.dropDuplicates(["source_file", "line_no"])
-        rows, rejects = listings.parse_index_listing(lines)
-        for df, name in ((rows, "index_rows"), (rejects, "index_rejects")):
+        # Both tables come from the same records, which are parsed once; only rejects show their line.
+        records = listings.typed_records(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        parsed = table_dir(out, f"_parsed-{uuid.uuid4().hex}")
+        records.write.parquet(parsed)
+        records = spark.read.schema(records.schema).parquet(parsed)
+        for df, name in zip(listings.split_records(records), ("index_rows", "index_rejects")):
             _replace(df, touched, "source_file", table_dir(out, name))
+        remove_own(spark, parsed)
 
     return _run(read_stream(spark, source, "listing_lines"), handle, table_dir(out, "_checkpoint"), available_now)
 

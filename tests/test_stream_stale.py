@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from scanledger import schemas
 from scanledger.plans import stream_jobs
 from scanledger.session import fresh_folder
+from scanledger.sources import listings
 from scanledger.streaming import jobs
 
 FILE = "results/20240103/index_web_20240103.lst"
@@ -108,3 +111,23 @@ def test_a_landed_file_adds_one_file_for_each_scan(spark):
     assert land(first) == sorted((scan, name) for scan in ("one", "two", "") for name in first)
     assert len(spark.read.parquet(f"{out}/fs_index").inputFiles()) == 3
     assert land(second) == sorted((scan, name) for scan in ("one", "two", "") for name in {*first, *second})
+
+
+def test_landed_lines_are_parsed_once_for_both_tables(spark, monkeypatch):
+    landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
+    parsed, typed_records = spark.sparkContext.accumulator(0), listings.typed_records
+
+    def counted(lines):
+        def seen(line):
+            parsed.add(1)
+            return line
+
+        return typed_records(lines).withColumn("line", F.udf(seen)("line")).withColumn(
+            "reason", F.when(F.col("line").isNotNull(), F.col("reason")))
+
+    monkeypatch.setattr(listings, "typed_records", counted)
+    lines = [(i, FILE, i, f"not an entry {i}") for i in range(20)]  # made up for the test
+    spark.createDataFrame(lines, schemas.LISTING_LINES).coalesce(1).write.parquet(landing)
+    assert stream_jobs.stream_import_listings(spark, landing, out).collect() == []
+    assert jobs.read_output(spark, out, "index_rejects").count() == 20
+    assert parsed.value == 20
