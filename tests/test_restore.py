@@ -3,10 +3,12 @@
 import datetime as dt
 import subprocess
 import sys
+import threading
 
 from pyspark.sql import functions as F
 
 from scanledger import schemas
+from scanledger.files import children
 from scanledger.plans import reports, store_jobs
 from scanledger.session import fresh_folder
 from scanledger.sinks import ingest, restore, store, views
@@ -80,3 +82,20 @@ def test_saved_views_open_in_another_process(spark, data_dir):
     views.save_views(spark, out)
     views.open_views(session, out)
     assert session.table("fs_index_last").count() == 0 and session.table("fs_scan_history").count() == counts["fs_scan_history"] + 1
+
+
+def test_listings_are_named_several_at_a_time(spark, monkeypatch):
+    together, move = threading.Barrier(3), ingest.move
+
+    def waits(*args, **options):
+        together.wait(20)  # goes on only when all three listings of the scan are being renamed
+        return move(*args, **options)
+
+    monkeypatch.setattr(ingest, "move", waits)
+    entry = {"hostname": "web", "scan_uuid": "a=b %41", "name": "/x"}
+    index = spark.createDataFrame([tuple(entry.get(c) for c in schemas.INDEX_COLUMNS)], schemas.FS_INDEX)
+    checksums = spark.createDataFrame([("web", "a=b %41", "md5", "0" * 32, "/x")], schemas.FS_CHECKSUM)
+    history = spark.createDataFrame([(1, "a=b %41", dt.datetime(2024, 1, 2), None, "1", "web")], schemas.FS_SCAN_HISTORY)
+    out = fresh_folder(spark, "t-exported")
+    lines, _ = ingest.export_listings(spark, index, checksums, history, out)
+    assert {r.file for r in lines.collect()} == {f"results/20240102/a=b %41/{name}" for name in children(spark, f"{out}/results/20240102/a=b %41")}
