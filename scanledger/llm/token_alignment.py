@@ -35,6 +35,10 @@ from scanledger.llm.packing import gather, pack, starts_of, unpack
 BLOCK_BYTES = 4_000_000
 _RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups_sha256 string")
+_BLOCK = ("block long, doc_id array<long>, sizes binary, a binary, b binary, groups_sha256 array<string>, "
+          "pair array<long>, n array<long>")
+#: A row holds a whole block.  Parquet would keep a hundred rows in memory before it looks at their size.
+_FEW_ROWS = {"parquet.block.row.count.limit": "8"}
 
 
 def byte_level_characters() -> dict[str, int]:
@@ -130,8 +134,15 @@ def group_texts(a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray
     return text, group_ends
 
 
+def _id_pairs(a: np.ndarray, b: np.ndarray, known: Tokenizers) -> tuple[np.ndarray, Links]:
+    """The ids of every link as one number, and the links."""
+    a_lengths = known.a_lengths[a]
+    links = links_of(np.cumsum(a_lengths), np.cumsum(known.b_lengths[b]), a_lengths)
+    return (a[links.a].astype(np.int64) << 32) + b[links.b], links
+
+
 def _block(block: int, ids: list, tokens: list[tuple[np.ndarray, np.ndarray]], known: Tokenizers) -> pa.RecordBatch:
-    """One block's tokens with the number of groups and the digest of the groups of each document."""
+    """One block's tokens, how often which ids overlap, and for each document the number and the digest of its groups."""
     sizes = np.array([[a.size for a, _ in tokens], [b.size for _, b in tokens]], np.int64)
     a, b = (np.concatenate(side) for side in zip(*tokens))
     n_groups, digests = np.zeros(len(ids), np.int64), [""] * len(ids)
@@ -145,12 +156,13 @@ def _block(block: int, ids: list, tokens: list[tuple[np.ndarray, np.ndarray]], k
                 stop = int(ends[groups - 1])
                 n_groups[i], digests[i] = groups - done, hashlib.sha256(text[at : stop - 1]).hexdigest()
                 done, at = groups, stop
-    row = (block, ids, pack(np.concatenate([*sizes, n_groups])), pack(a), pack(b), digests)
+    pairs, counts = np.unique(_id_pairs(a, b, known)[0], return_counts=True)
+    row = (block, ids, pack(np.concatenate([*sizes, n_groups])), pack(a), pack(b), digests, pairs, counts)
     return pa.record_batch({name: [value] for name, value in zip(_BLOCK_SCHEMA.names, row)}, schema=_BLOCK_SCHEMA)
 
 
 _BLOCK_SCHEMA = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("sizes", pa.binary()), ("a", pa.binary()),
-                           ("b", pa.binary()), ("groups_sha256", pa.list_(pa.string()))])
+                           ("b", pa.binary()), ("groups_sha256", pa.list_(pa.string())), ("pair", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
 
 
 def _encode(files, block_bytes: int):
@@ -172,24 +184,6 @@ def _encode(files, block_bytes: int):
     return encode
 
 
-def _id_pairs(a: np.ndarray, b: np.ndarray, known: Tokenizers) -> tuple[np.ndarray, Links]:
-    """The ids of every link as one number, and the links."""
-    a_lengths = known.a_lengths[a]
-    links = links_of(np.cumsum(a_lengths), np.cumsum(known.b_lengths[b]), a_lengths)
-    return (a[links.a].astype(np.int64) << 32) + b[links.b], links
-
-
-def _count_pairs(files):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _tokenizers(*files.value)
-        for batch in batches:
-            for row in batch.to_pylist():
-                pairs, counts = np.unique(_id_pairs(unpack(row["a"], np.uint32), unpack(row["b"], np.uint32), known)[0], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"block": np.full(pairs.size, row["block"]), "pair": pairs, "n": counts})
-
-    return count
-
-
 def _score(files):
     def score(blocks: pa.Table, pairs: pa.Table) -> pa.Table:
         known, row = _tokenizers(*files.value), blocks.to_pylist()[0]
@@ -229,14 +223,13 @@ def align(docs: DataFrame, byte_bpe: bytes, pieces: bytes, block_bytes: int = BL
     bound_text_batches(spark)
     files = spark.sparkContext.broadcast((byte_bpe, pieces))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = staged(texts.mapInArrow(_encode(files, block_bytes),
-                                     "block long, doc_id array<long>, sizes binary, a binary, b binary, groups_sha256 array<string>"), "tokens")
-    found = staged(blocks.select("block", "a", "b").mapInArrow(_count_pairs(files), "block long, pair long, n long"), "pairs")
+    blocks = staged(texts.mapInArrow(_encode(files, block_bytes), _BLOCK), "tokens", **_FEW_ROWS)
+    found = blocks.select(F.col("block").alias("of_block"), F.inline(F.arrays_zip("pair", "n")))
     counts = found.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("id", F.col("pair").bitwiseAND((1 << 32) - 1))
     most = counts.groupBy("id").agg(F.max("total").alias("most"))  # at most one row for each id of the vocabulary
     judged = counts.join(F.broadcast(most), "id").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    asked = found.select("block", "pair").join(judged, "pair")
-    return blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(_score(files), _RESULT)
+    asked = found.select("of_block", "pair").join(judged, "pair")
+    return blocks.drop("pair", "n").groupBy("block").cogroup(asked.groupBy("of_block")).applyInArrow(_score(files), _RESULT)
 
 
 def align_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:

@@ -6,13 +6,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+from scanledger.files import children
 from scanledger.llm import hard_negatives, token_alignment
 from scanledger.llm.whole_vectors import products, whole_numbers
+from scanledger.session import checkpoint_root
 
 
 def read(name):
@@ -120,3 +123,15 @@ def test_products_are_exact_at_every_size():
     most = (1 << 63) - 1
     expect = [[max(-most, min(most, int(a) * int(c) + int(b) * int(d))) for c, d in others] for a, b in rows]
     assert products(rows, others).tolist() == expect
+
+
+def test_few_blocks_are_held_in_memory_however_many_a_task_makes(spark, documents):
+    before = set(children(spark, checkpoint_root(spark)))
+    docs = documents([(i, f"text number {i}") for i in range(100)]).coalesce(1)
+    aligned = token_alignment.align(docs, read("byte_bpe_50k.json"), read("piece_bpe_32k.model"), block_bytes=1)
+    [tokens] = [name for name in set(children(spark, checkpoint_root(spark))) - before if name.startswith("tokens-")]
+    [file] = spark.read.parquet(f"{checkpoint_root(spark)}/{tokens}").inputFiles()
+    stored = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert stored.num_rows == 100
+    assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 8
+    assert aligned.where("n_links > 0").count() == 100
