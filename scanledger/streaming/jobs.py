@@ -46,7 +46,7 @@ def _replace(rows: DataFrame, touched: DataFrame, key: str, path: str) -> None:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
-#: The tables that the jobs keep, with their columns; the first is never NULL in a row.
+#: The tables that the jobs keep, with their columns.
 OUTPUTS = {
     "index_rows": StructType([schemas.LISTING_LINES["line_no"], *schemas.FS_INDEX, schemas.LISTING_LINES["source_file"]]),
     "index_rejects": "line_no long, line string, reason string, source_file string",
@@ -55,12 +55,14 @@ OUTPUTS = {
     "activity": "window_start timestamp_ntz, scans long, hosts long, unfinished long",
     "fs_index": schemas.FS_INDEX,
 }
+#: Rows without this column aren't shown: an alert needs a host, and the others only mark a replaced partition.
+NEEDED = {"index_rows": "line_no", "index_rejects": "line_no", "changed": "name", "alerts": "hostname"}
 
 
 def read_output(spark: SparkSession, out: str, table: str) -> DataFrame:
     """The rows of one of the ``OUTPUTS`` kept below ``out``; none if nothing has arrived yet."""
     rows = _read(spark, table_dir(out, table), OUTPUTS[table])
-    return rows.where(F.col(rows.columns[0]).isNotNull())
+    return rows.where(F.col(NEEDED[table]).isNotNull()) if table in NEEDED else rows
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -113,6 +113,14 @@ def test_a_landed_file_adds_one_file_for_each_scan(spark):
     assert land(second) == sorted((scan, name) for scan in ("one", "two", "") for name in {*first, *second})
 
 
+def test_entries_without_times_or_host_are_kept(spark):
+    landing = fresh_folder(spark, "t-landing")
+    rows = [tuple({"hostname": host, "scan_uuid": "one", "name": "/f"}.get(c) for c in schemas.INDEX_COLUMNS) for host in ("web", None, "web")]
+    spark.createDataFrame(rows, schemas.FS_INDEX).write.parquet(landing)
+    kept = stream_jobs.stream_dedup_index(spark, landing).collect()
+    assert sorted(r.hostname or "" for r in kept) == ["", "web"]
+
+
 def test_landed_lines_are_parsed_once_for_both_tables(spark, monkeypatch):
     landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
     parsed, typed_records = spark.sparkContext.accumulator(0), listings.typed_records
