@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from scanledger.schemas import EMPTY_MD5
 from scanledger.session import checkpointed
 
+#: Links or vertices that one task handles while a graph is contracted.
+ROWS_PER_TASK = 250_000
+
 
 def rare_digest_links(checksums: DataFrame, min_hosts: int = 2, max_hosts: int = 5) -> DataFrame:
     """Edges (``a``, ``b``) between hosts sharing a digest held by ``min_hosts``..``max_hosts`` hosts.
@@ -23,6 +26,11 @@ def rare_digest_links(checksums: DataFrame, min_hosts: int = 2, max_hosts: int =
     return edges.select(F.col("hub").alias("a"), F.col("hostname").alias("b")).distinct()
 
 
+def _packed(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more tasks than ``rows`` rows need; each task leaves files, however few rows it has."""
+    return df.coalesce(max(1, -(-rows // ROWS_PER_TASK)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex ``v`` of the edges (``a``, ``b``) with the smallest vertex of its component.
 
@@ -33,22 +41,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = checkpointed(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                          .where("a < b").distinct())
-    labels = checkpointed(links.select(F.col("a").alias("v")).union(links.select("b")).distinct().withColumn("label", F.col("v")))
-    while not links.isEmpty():
-        ends = checkpointed(links.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("end")))
+    size = links.count()
+    links = _packed(links, size)
+    labels = checkpointed(_packed(links.select(F.col("a").alias("v")).union(links.select("b")).distinct(), 2 * size)
+                          .withColumn("label", F.col("v")))
+    vertices = labels.count()
+    while size:
+        ends = checkpointed(_packed(links.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("end")), size))
         while True:
             further = ends.select(F.col("v").alias("end"), F.col("end").alias("next"))
             if ends.join(further, "end", "left_semi").isEmpty():
                 break
-            ends = checkpointed(ends.join(further, "end", "left").select("v", F.coalesce("next", "end").alias("end")))
+            ends = checkpointed(_packed(ends.join(further, "end", "left"), size).select("v", F.coalesce("next", "end").alias("end")))
 
-        def moved(df: DataFrame, column: str, ends: DataFrame = ends) -> DataFrame:
+        def moved(df: DataFrame, column: str, rows: int, ends: DataFrame = ends) -> DataFrame:
             to = ends.withColumnRenamed("v", column)
-            return df.join(to, column, "left").withColumn(column, F.coalesce("end", column)).drop("end")
+            return _packed(df.join(to, column, "left"), rows).withColumn(column, F.coalesce("end", column)).drop("end")
 
-        labels = checkpointed(moved(labels, "label").select("v", "label"))
-        links = checkpointed(moved(moved(links, "a"), "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                             .where("a < b").distinct())
+        labels = checkpointed(moved(labels, "label", vertices).select("v", "label"))
+        links = checkpointed(_packed(
+            moved(moved(links, "a", size), "b", size).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .where("a < b").distinct(), size))
+        size = links.count()
     return labels
 
 
