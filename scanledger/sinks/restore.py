@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanledger import schemas
+from scanledger.files import remove_own
+from scanledger.session import fresh_folder
 from scanledger.sinks.store import read_store_table, register_scans, write_tables
 from scanledger.sources import listings
 
@@ -18,9 +20,13 @@ def restore_from_listings(spark: SparkSession, store: str, exported: str) -> Non
     the latest status change among their entries.  Running it again gives the same store.
     """
     folders = f"{exported.rstrip('/')}/results/*/*"
-    index, _ = listings.parse_index_listing(listings.read_lines(spark, folders, "index_*.lst.gz"))
+    # Joining split entries reads the lines several times, so they are unpacked and numbered once.
+    unpacked = fresh_folder(spark, "unpacked")
+    listings.read_lines(spark, folders, "index_*.lst.gz").write.parquet(unpacked)
+    index, _ = listings.parse_index_listing(spark.read.schema(schemas.LISTING_LINES).parquet(unpacked))
     checksums, _ = listings.parse_checksum_tsv(listings.read_lines(spark, folders, "checksum_*.lst.tsv.gz"))
     write_tables(store, {"fs_index": index, "fs_checksum": checksums})
+    remove_own(spark, unpacked)
     changed = F.col("last_status_change_time")
     rows = read_store_table(spark, store, "fs_index").select("scan_uuid", "hostname", changed).unionByName(
         read_store_table(spark, store, "fs_checksum").select("scan_uuid", "hostname"), allowMissingColumns=True)

@@ -8,10 +8,11 @@ import threading
 from pyspark.sql import functions as F
 
 from scanledger import schemas
-from scanledger.files import children
+from scanledger.files import children, move
 from scanledger.plans import reports, store_jobs
 from scanledger.session import fresh_folder
 from scanledger.sinks import ingest, restore, store, views
+from scanledger.sources import listings
 from scanledger.sources.tables import Tables, read_table
 
 
@@ -99,3 +100,38 @@ def test_listings_are_named_several_at_a_time(spark, monkeypatch):
     out = fresh_folder(spark, "t-exported")
     lines, _ = ingest.export_listings(spark, index, checksums, history, out)
     assert {r.file for r in lines.collect()} == {f"results/20240102/a=b %41/{name}" for name in children(spark, f"{out}/results/20240102/a=b %41")}
+
+
+def test_listings_are_unpacked_once(spark, monkeypatch):
+    exported, out = fresh_folder(spark, "t-exported"), fresh_folder(spark, "t-restored")
+    unpacked, read_lines = spark.sparkContext.accumulator(0), listings.read_lines
+
+    def counted(spark, paths, names="*"):
+        def seen(line):
+            unpacked.add(1)
+            return line
+
+        lines = read_lines(spark, paths, names)
+        return lines.withColumn("line", F.udf(seen)("line")) if names.startswith("index") else lines
+
+    monkeypatch.setattr(listings, "read_lines", counted)
+    values = {"hostname": "web", "scan_uuid": "one", "depth_in_tree": "1", "group_id": "0", "user_id": "0", "inode_number": "7",
+              "hardlinks_count": "1", "size_bytes": "5"}
+    names = [f"/{i}" for i in range(20)]
+    lines = ["\t".join({**values, "name": name}.get(c, "") for c in schemas.INDEX_COLUMNS) for name in names]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.option("compression", "gzip").text(f"{exported}/parts")
+    part, = spark.read.text(f"{exported}/parts").inputFiles()
+    target = f"{exported}/results/20240103/one/index_web_20240103.lst.gz"
+    assert move(spark, part, target, replace=True)
+    restore.restore_from_listings(spark, out, exported)
+    assert sorted(r.name for r in read_table(spark, out, "fs_index").collect()) == sorted(names)
+    assert unpacked.value == 20
+
+
+def test_renamed_files_replace_those_of_the_same_name(spark):
+    folder = fresh_folder(spark, "t-moves")
+    for text in ("old", "new"):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{folder}/{text}")
+        part, = spark.read.text(f"{folder}/{text}").inputFiles()
+        assert move(spark, part, f"{folder}/named/b.lst", replace=True)
+    assert [r.value for r in spark.read.text(f"{folder}/named").collect()] == ["new"]
