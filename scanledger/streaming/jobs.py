@@ -24,6 +24,9 @@ from scanledger.operators import diffs, history, lookups
 from scanledger.sinks.store import PARTITIONS, exists, table_dir
 from scanledger.sources import listings
 
+#: Up to this many keys of landed rows are named in a filter, which leaves other partitions unread; more go by a join.
+LISTED_KEYS = 1000
+
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A table's files as a stream, ``files_per_batch`` files per micro-batch."""
@@ -46,6 +49,15 @@ def _replace(rows: DataFrame, touched: DataFrame, key: str, path: str) -> None:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
+def _under_landed(kept: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+    """The rows of a kept table under those values of ``key``, its partition column, that landed rows have (NULL equal to NULL)."""
+    keys = landed.select(F.col(key).alias("landed_key")).distinct()
+    few = [r[0] for r in keys.limit(LISTED_KEYS + 1).collect()]
+    if len(few) > LISTED_KEYS:
+        return kept.join(keys, F.col(key).eqNullSafe(F.col("landed_key")), "left_semi")
+    return kept.where(F.col(key).isin(few) | (F.col(key).isNull() & F.lit(None in few)))
+
+
 #: The tables that the jobs keep, with their columns.
 OUTPUTS = {
     "index_rows": StructType([schemas.LISTING_LINES["line_no"], *schemas.FS_INDEX, schemas.LISTING_LINES["source_file"]]),
@@ -174,9 +186,8 @@ def dedup_index_stream(spark: SparkSession, source: str, out: str, available_now
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*cols, F.lit(False).alias("kept"))
         if exists(spark, target):
-            have = spark.read.schema(schemas.FS_INDEX).parquet(target).select(*cols, F.lit(True).alias("kept"))
-            scans = batch.select(F.col("scan_uuid").alias("landed")).distinct()
-            rows = rows.unionByName(have.join(scans, F.col("scan_uuid").eqNullSafe(F.col("landed")), "left_semi"))
+            have = _under_landed(spark.read.schema(schemas.FS_INDEX).parquet(target), batch, "scan_uuid")
+            rows = rows.unionByName(have.select(*cols, F.lit(True).alias("kept")))
         new = rows.groupBy(*cols).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(*cols)
         # Without this every task would write a file for each scan.
         new.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(target)

@@ -1,6 +1,7 @@
 """Streams take back what later arrivals prove wrong."""
 
 import datetime as dt
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
@@ -113,6 +114,33 @@ def test_a_landed_file_adds_one_file_for_each_scan(spark):
     assert land(second) == sorted((scan, name) for scan in ("one", "two", "") for name in {*first, *second})
 
 
+def land_entries(spark, landing, scans, names):
+    """One more landed file, with an entry of each name in each scan."""
+    rows = [tuple({"hostname": "web", "scan_uuid": scan, "name": name}.get(c) for c in schemas.INDEX_COLUMNS) for scan in scans for name in names]
+    spark.createDataFrame(rows, schemas.FS_INDEX).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_kept_entries_of_scans_that_nothing_lands_for_are_not_read(spark):
+    landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
+    land_entries(spark, landing, ["one", None], ["/a"])
+    jobs.dedup_index_stream(spark, landing, out).awaitTermination()
+    for file in spark.read.parquet(f"{out}/fs_index").where("scan_uuid = 'one' OR scan_uuid IS NULL").inputFiles():
+        with open(unquote(urlparse(file).path), "wb") as kept:
+            kept.write(b"no table")  # made up for the test: whoever reads it fails
+    land_entries(spark, landing, ["two"], ["/a", "/a"])
+    jobs.dedup_index_stream(spark, landing, out).awaitTermination()
+    assert [r.name for r in spark.read.schema(schemas.FS_INDEX).parquet(f"{out}/fs_index").where("scan_uuid = 'two'").collect()] == ["/a"]
+
+
+def test_entries_of_more_scans_than_a_filter_names_are_kept_once(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "LISTED_KEYS", 1)
+    landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
+    for names in (["/a", "/b"], ["/b", "/c", "/c"]):
+        land_entries(spark, landing, ["one", "two", None], names)
+        kept = stream_jobs.stream_dedup_index(spark, landing, out).collect()
+    assert sorted((r.scan_uuid or "", r.name) for r in kept) == [(scan, name) for scan in ("", "one", "two") for name in ("/a", "/b", "/c")]
+
+
 def test_entries_without_times_or_host_are_kept(spark):
     landing = fresh_folder(spark, "t-landing")
     rows = [tuple({"hostname": host, "scan_uuid": "one", "name": "/f"}.get(c) for c in schemas.INDEX_COLUMNS) for host in ("web", None, "web")]
