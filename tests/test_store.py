@@ -1,6 +1,7 @@
 """Store writes: retries change nothing, refused scans stay out, history is written last."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,3 +212,26 @@ def test_exported_files_hold_every_line_whatever_the_session_says(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert lines.count() == spark.read.text(f"{out}/results/*/*/*").count() == 300
+
+
+def test_entries_stay_where_they_are_when_the_history_is_small(spark, data_dir):
+    t, threshold = Tables(spark, f"{data_dir}/sf0.01"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # between the sizes of the history and the other tables
+    try:
+        lines, _ = ingest.export_listings(spark, t.fs_index, t.fs_checksum, t.fs_scan_history, fresh_folder(spark, "t-export"))
+        plan = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and not any(column.startswith("name#") for columns in moved for column in columns.split(", "))
+
+
+def test_exports_hold_registered_scans_with_entries_once_for_each_registration(spark):
+    index = snapshot(spark, "one", ["/a", "/a"]).unionByName(snapshot(spark, None, ["/b"])).unionByName(snapshot(spark, "unregistered", ["/c"]))
+    checksums = spark.createDataFrame([("h.example", scan, "md5", "0" * 32, "/a") for scan in ("one", None, "unregistered", "no entries")], schemas.FS_CHECKSUM)
+    history = spark.createDataFrame([(i, scan, dt.datetime(2024, 1, i), None, "1", "h.example") for i, scan in enumerate(
+        ("one", "one", None, "no entries"), 1)], schemas.FS_SCAN_HISTORY)
+    lines, _ = ingest.export_listings(spark, index, checksums, history, fresh_folder(spark, "t-export"))
+    names = {"index_h.example_{}.lst.gz": 2, "checksum_h.example_{}.lst.gz": 1, "checksum_h.example_{}.lst.tsv.gz": 1}
+    assert {r["file"]: r["count"] for r in lines.groupBy("file").count().collect()} == {
+        f"results/{day}/one/{name.format(day)}": count for day in ("20240101", "20240102") for name, count in names.items()}
