@@ -49,13 +49,18 @@ def _replace(rows: DataFrame, touched: DataFrame, key: str, path: str) -> None:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
-def _under_landed(kept: DataFrame, landed: DataFrame, key: str) -> DataFrame:
-    """The rows of a kept table under those values of ``key``, its partition column, that landed rows have (NULL equal to NULL)."""
-    keys = landed.select(F.col(key).alias("landed_key")).distinct()
+def _under_landed(kept: DataFrame, landed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The values of ``key`` that landed rows have, and the rows of a kept table partitioned by it under these (NULL equal to NULL).
+
+    Few values are looked up here, so that using them doesn't read the landed rows again.
+    """
+    keys = landed.select(key).distinct()
     few = [r[0] for r in keys.limit(LISTED_KEYS + 1).collect()]
     if len(few) > LISTED_KEYS:
-        return kept.join(keys, F.col(key).eqNullSafe(F.col("landed_key")), "left_semi")
-    return kept.where(F.col(key).isin(few) | (F.col(key).isNull() & F.lit(None in few)))
+        other = keys.withColumnRenamed(key, "landed_key")
+        return keys, kept.join(other, F.col(key).eqNullSafe(F.col("landed_key")), "left_semi")
+    rows = kept.where(F.col(key).isin(few) | (F.col(key).isNull() & F.lit(None in few)))
+    return kept.sparkSession.createDataFrame([(value,) for value in few], keys.schema), rows
 
 
 #: The tables that the jobs keep, with their columns.
@@ -96,8 +101,7 @@ def import_listings_stream(spark: SparkSession, source: str, out: str, available
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(listings.file_kind(F.col("source_file")) == "index")
         batch.write.mode("append").partitionBy("source_file").parquet(landed)
-        touched = batch.select("source_file").distinct()
-        lines = spark.read.schema(schemas.LISTING_LINES).parquet(landed).join(touched, "source_file", "left_semi")
+        touched, lines = _under_landed(spark.read.schema(schemas.LISTING_LINES).parquet(landed), batch, "source_file")
         lines = lines.dropDuplicates(["source_file", "line_no"])
         # Both tables come from the same records, which are parsed once; only rejects show their line.
         records = listings.typed_records(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
@@ -186,7 +190,7 @@ def dedup_index_stream(spark: SparkSession, source: str, out: str, available_now
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*cols, F.lit(False).alias("kept"))
         if exists(spark, target):
-            have = _under_landed(spark.read.schema(schemas.FS_INDEX).parquet(target), batch, "scan_uuid")
+            _, have = _under_landed(spark.read.schema(schemas.FS_INDEX).parquet(target), batch, "scan_uuid")
             rows = rows.unionByName(have.select(*cols, F.lit(True).alias("kept")))
         new = rows.groupBy(*cols).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(*cols)
         # Without this every task would write a file for each scan.

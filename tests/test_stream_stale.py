@@ -3,6 +3,7 @@
 import datetime as dt
 from urllib.parse import unquote, urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from scanledger import schemas
@@ -14,7 +15,9 @@ from scanledger.streaming import jobs
 FILE = "results/20240103/index_web_20240103.lst"
 
 
-def test_entry_completed_later_leaves_the_rejects(spark):
+@pytest.mark.parametrize("listed", [1000, 0])
+def test_entry_completed_later_leaves_the_rejects(spark, monkeypatch, listed):
+    monkeypatch.setattr(jobs, "LISTED_KEYS", listed)
     landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
     values = ["web", "aa", *["2024-01-03 10:00:00"] * 3, "1", "x\ny", "/", "root", "0", "root", "0", "7", "", "1", "644", "/x\ny", "5", "f"]
     pieces = "\t".join(values).split("\n")  # an entry whose name holds a newline, made up for the test
@@ -167,3 +170,29 @@ def test_landed_lines_are_parsed_once_for_both_tables(spark, monkeypatch):
     assert stream_jobs.stream_import_listings(spark, landing, out).collect() == []
     assert jobs.read_output(spark, out, "index_rejects").count() == 20
     assert parsed.value == 20
+
+
+def test_landed_lines_are_read_twice_at_most(spark, monkeypatch):
+    landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
+    read, read_stream = spark.sparkContext.accumulator(0), jobs.read_stream
+
+    def seen(file):
+        read.add(1)
+        return file
+
+    monkeypatch.setattr(jobs, "read_stream", lambda *args: read_stream(*args).withColumn(
+        "source_file", F.udf(seen).asNondeterministic()("source_file")))
+    lines = [(i, FILE, i, f"not an entry {i}") for i in range(20)]  # made up for the test
+    spark.createDataFrame(lines, schemas.LISTING_LINES).coalesce(1).write.parquet(landing)
+    assert stream_jobs.stream_import_listings(spark, landing, out).collect() == []
+    assert jobs.read_output(spark, out, "index_rejects").count() == 20
+    assert read.value <= 40  # once to keep them and once to find their files
+
+
+def test_lines_of_other_listings_leave_the_entries_as_they_are(spark):
+    landing, out = fresh_folder(spark, "t-landing"), fresh_folder(spark, "t-out")
+    values = {"hostname": "web", "scan_uuid": "one", "name": "/x", **dict.fromkeys(listings.INTEGER_FIELDS, "1")}
+    entry = "\t".join(values.get(c, "") for c in schemas.INDEX_COLUMNS)
+    for file, line in ((FILE, entry), (FILE.replace("index", "checksum"), f"{'0' * 32}  /x"), (None, entry), (FILE, entry)):
+        spark.createDataFrame([(1, file, 1, line)], schemas.LISTING_LINES).write.mode("append").parquet(landing)
+        assert [r.name for r in stream_jobs.stream_import_listings(spark, landing, out).collect()] == ["/x"]
